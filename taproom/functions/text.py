@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 # Every code point Python's str.isspace() accepts: Unicode white space.
 _WHITE_SPACE = [c for c in range(0x110000) if chr(c).isspace()]
 WS = "[" + "".join(f"\\x{{{c:x}}}" for c in _WHITE_SPACE) + "]"
+_WS_CHARS = "".join(chr(c) for c in _WHITE_SPACE)
 
 
 def col(c) -> Column:
@@ -24,14 +25,14 @@ def blank_to_null(c) -> Column:
 
 
 def trim_ws(c) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col(c), f"^{WS}+|{WS}+$", "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.btrim(col(c), F.lit(_WS_CHARS))
 
 
 def is_padded(c) -> Column:
     """Non-empty value with leading or trailing Unicode white space."""
     c = col(c)
-    return (c != "") & c.rlike(f"^{WS}|{WS}$")
+    return (c != "") & (trim_ws(c) != c)
 
 
 def is_blank(c) -> Column:

@@ -75,9 +75,11 @@ def record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = tables.brewery_raw(spark, tables_dir)
     checked = rule_flags(raw, _type_lookup(spark, tables_dir))
     root = new_path(spark, "record-validation")
-    write_parquet(checked.where(F.size("failed_rules") == 0).drop("failed_rules"), f"{root}/validated")
-    write_parquet(checked.where(F.size("failed_rules") > 0), f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine").select("id", "snapshot_date", "landed_at", "failed_rules")
+    # One pass: passing and failing rows land side by side as two partitions.
+    split = checked.withColumn("quarantined", F.size("failed_rules") > 0)
+    (split.write.mode("overwrite").option("compression", "snappy").partitionBy("quarantined").parquet(root))
+    stored = spark.read.schema(split.schema).parquet(root)
+    return stored.where(F.col("quarantined")).select("id", "snapshot_date", "landed_at", "failed_rules")
 
 
 FIXABLE, MISSING, UNKNOWN = "fixable", "missing", "unknown"
@@ -99,9 +101,10 @@ def type_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
         "fixed_type", F.when(F.col("reason") == FIXABLE, F.col("_code"))
     ).drop("_code")
     root = new_path(spark, "type-validation")
-    write_parquet(out.where(F.col("reason").isNull()).drop("reason", "fixed_type"), f"{root}/valid")
-    write_parquet(out.where(F.col("reason").isNotNull()), f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine").select(*raw.columns, "reason", "fixed_type")
+    split = out.withColumn("quarantined", F.col("reason").isNotNull())
+    (split.write.mode("overwrite").option("compression", "snappy").partitionBy("quarantined").parquet(root))
+    stored = spark.read.schema(split.schema).parquet(root)
+    return stored.where(F.col("quarantined")).select(*raw.columns, "reason", "fixed_type")
 
 
 def state_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
