@@ -43,9 +43,15 @@ def body_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).drop("body")
 
 
-def json_records_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Fields the directory feeds declare: the 16 record fields and the optional
+# extras some feeds add.
+FEED_FIELDS = (*tables.DIRECTORY_FIELDS, "meta", "tags", "verified")
+
+
+def json_records_to_rows(spark: SparkSession, tables_dir: str, declared=FEED_FIELDS) -> DataFrame:
     """One row per element of every status-200 array-of-objects body, with a
-    text column for every top-level key found (sorted by name).
+    text column for every declared field and every other top-level key found,
+    sorted by name (a declared field no body sends is an all-null column).
 
     The key set is discovered from the stored parse (a distinct over key
     names, bounded by the schema width), then projected out of the field maps.
@@ -53,7 +59,8 @@ def json_records_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = tables.api_pages(spark, tables_dir).where(F.col("status") == 200)
     ok = att.parse_pages(pages.select("request_id", "body")).where(F.col("problem").isNull())
     records = materialize(att.page_records(ok, "request_id"))
-    keys = sorted(r[0] for r in records.select(F.explode(F.map_keys("fields"))).distinct().collect())
+    found = {r[0] for r in records.select(F.explode(F.map_keys("fields"))).distinct().collect()}
+    keys = sorted(found | set(declared or ()))
     return records.select("request_id", "position", *[F.col("fields")[k].alias(k) for k in keys])
 
 
