@@ -120,8 +120,7 @@ def paging_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each fetch walked pages 1..max without gaps, with full pages
     before a final short page."""
     parsed = _parsed(spark, tables_dir, "request_id", "attempt_id", "page", "per_page", "status")
-    is_array = (F.col("status") == 200) & F.col("n_elements").isNotNull() & (
-        F.col("problem").isNull() | (F.col("problem") == "non_object_element"))
+    is_array = F.coalesce(F.col("status") == 200, F.lit(False)) & F.col("n_elements").isNotNull()
     per_page = parsed.groupBy("attempt_id", "page").agg(
         F.bool_and(is_array & (F.col("n_elements") == F.col("per_page"))).alias("full"),
         F.bool_and(is_array & (F.col("n_elements") < F.col("per_page"))).alias("short"),
@@ -216,3 +215,139 @@ def skipped_fetch_rebuilds(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = F.max(F.when(~F.col("_day"), F.col("logical_date"))).over(earlier)
     return timeline.select("dag_id", "logical_date", "_day", source.alias("source_date")).where(
         F.col("_day")).drop("_day")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# DuckDB's JSON functions classify bodies and count elements the same way the
+# parser does; they are not used for values, whose number literals they re-render.
+
+_CLASSIFIED = r"""
+WITH p AS (SELECT DISTINCT ON (request_id) * FROM api_pages),
+c AS (
+  SELECT p.*,
+    CASE WHEN body IS NULL OR regexp_full_match(body, '\s*') THEN 'empty'
+         WHEN NOT json_valid(body) THEN 'invalid_json'
+         WHEN json_type(body) <> 'ARRAY' THEN 'not_array'
+         WHEN NOT coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'),
+                                                       lambda x: json_type(x) = 'OBJECT')), true)
+           THEN 'non_object_element'
+    END AS problem,
+    CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(body)::INTEGER END AS n_elements
+  FROM p),
+o AS (
+  SELECT attempt_id,
+         CASE WHEN bool_or(coalesce(status = 204, false)) THEN 'skipped'
+              WHEN bool_or(status IS NULL OR status <> 200 OR problem IS NOT NULL) THEN 'rejected'
+              ELSE 'accepted' END AS outcome
+  FROM c GROUP BY attempt_id),
+r AS (SELECT DISTINCT ON (attempt_id) * FROM task_runs)
+"""
+
+HTTP_DECISIONS_SQL = """
+SELECT request_id, status,
+       CASE WHEN status = 200 THEN 'accept' WHEN status IS NULL OR status BETWEEN 400 AND 599 THEN 'fail'
+            ELSE 'skip' END AS decision
+FROM (SELECT DISTINCT ON (request_id) * FROM api_pages) p
+"""
+
+BODY_PROBLEMS_SQL = _CLASSIFIED + """
+SELECT request_id, attempt_id, url, problem, coalesce(length(body), 0)::INTEGER AS body_chars
+FROM c WHERE status = 200 AND problem IS NOT NULL
+"""
+
+ATTEMPT_AUDIT_SQL = _CLASSIFIED + """
+SELECT c.attempt_id, any_value(r.dag_id) AS dag_id, any_value(r.logical_date) AS logical_date,
+       any_value(r.try_number) AS try_number, count(*) AS n_requests,
+       coalesce(sum(n_elements) FILTER (WHERE c.status = 200), 0)::BIGINT AS n_records,
+       coalesce(sum(elapsed_ms), 0)::BIGINT AS total_elapsed_ms, any_value(o.outcome) AS outcome
+FROM c JOIN o USING (attempt_id) LEFT JOIN r ON r.attempt_id = c.attempt_id
+GROUP BY c.attempt_id
+"""
+
+PAGE_WALK_SQL = _CLASSIFIED + """,
+pg AS (
+  SELECT attempt_id, page,
+         bool_and(coalesce(status = 200, false) AND n_elements IS NOT NULL AND n_elements = per_page) AS full_page,
+         bool_and(coalesce(status = 200, false) AND n_elements IS NOT NULL AND n_elements < per_page) AS short_page
+  FROM c GROUP BY ALL),
+a AS (
+  SELECT attempt_id, count(*)::INTEGER AS n_pages, max(page) AS max_page, list(page) AS pages,
+         min(page) FILTER (WHERE NOT full_page) AS first_not_full, arg_max(short_page, page) AS last_short
+  FROM pg GROUP BY attempt_id)
+SELECT attempt_id, n_pages, max_page,
+       list_sort(list_filter(range(1, max_page + 1)::INTEGER[], lambda x: NOT list_contains(pages, x))) AS missing_pages,
+       len(list_filter(range(1, max_page + 1)::INTEGER[], lambda x: NOT list_contains(pages, x))) = 0
+         AND (first_not_full IS NULL OR first_not_full = max_page) AND last_short AS complete
+FROM a
+"""
+
+FEED_FRESHNESS_SQL = _CLASSIFIED + """
+SELECT d.dag_id, max(r.logical_date) FILTER (WHERE o.outcome = 'accepted') AS last_landed,
+       ((SELECT max(logical_date) FROM r) - max(r.logical_date) FILTER (WHERE o.outcome = 'accepted'))::INTEGER
+         AS lag_days
+FROM (SELECT DISTINCT dag_id FROM r) d
+LEFT JOIN r ON r.dag_id = d.dag_id
+LEFT JOIN o ON o.attempt_id = r.attempt_id
+GROUP BY d.dag_id
+"""
+
+FEED_VOLUMES_SQL = _CLASSIFIED + """,
+acc AS (
+  SELECT c.attempt_id, sum(n_elements)::BIGINT AS n_records FROM c JOIN o USING (attempt_id)
+  WHERE o.outcome = 'accepted' GROUP BY c.attempt_id),
+daily AS (
+  SELECT r.dag_id, r.logical_date, arg_max(acc.n_records, r.try_number) AS n_records
+  FROM acc JOIN r USING (attempt_id) GROUP BY ALL),
+w AS (SELECT *, lag(n_records) OVER (PARTITION BY dag_id ORDER BY logical_date) AS prev_records FROM daily)
+SELECT dag_id, logical_date, n_records, prev_records,
+       CASE WHEN prev_records IS NOT NULL AND prev_records <> 0 THEN n_records / prev_records - 1 END AS change_ratio,
+       coalesce(abs(CASE WHEN prev_records IS NOT NULL AND prev_records <> 0 THEN n_records / prev_records - 1 END) > 0.2,
+                false) AS flagged
+FROM w
+"""
+
+SKIPPED_REBUILDS_SQL = _CLASSIFIED + """,
+f AS (SELECT r.dag_id, r.logical_date, r.state, o.outcome FROM r JOIN o USING (attempt_id) WHERE r.task_id = 'fetch_pages'),
+days AS (
+  SELECT DISTINCT dag_id, logical_date FROM f WHERE state = 'success' AND outcome = 'skipped'
+  INTERSECT
+  SELECT DISTINCT dag_id, logical_date FROM r WHERE task_id = 'convert_to_silver' AND state = 'success')
+SELECT d.dag_id, d.logical_date,
+       (SELECT max(f.logical_date) FROM f WHERE f.dag_id = d.dag_id AND f.outcome = 'accepted'
+          AND f.logical_date < d.logical_date) AS source_date
+FROM days d
+"""
+
+FIELD_DRIFT_SQL = _CLASSIFIED + """,
+b AS (
+  SELECT c.attempt_id, r.dag_id, r.logical_date,
+         list_distinct(flatten(list_transform(json_extract(c.body, '$[*]'), lambda e: json_keys(e)))) AS fields
+  FROM c JOIN r ON r.attempt_id = c.attempt_id WHERE c.status = 200 AND c.problem IS NULL),
+t AS (SELECT dag_id, count(DISTINCT logical_date) AS n_days_total FROM b GROUP BY dag_id),
+k AS (SELECT dag_id, logical_date, unnest(fields) AS field FROM b)
+SELECT k.dag_id, field, min(logical_date) AS first_seen, max(logical_date) AS last_seen,
+       count(DISTINCT logical_date) AS n_days, any_value(t.n_days_total) AS n_days_total
+FROM k JOIN t USING (dag_id) GROUP BY k.dag_id, field
+"""
+
+REPEATED_RECORDS_SQL = _CLASSIFIED + """,
+e AS (
+  SELECT c.attempt_id, c.page, unnest(json_extract(c.body, '$[*]')) AS elem
+  FROM c JOIN o USING (attempt_id) WHERE o.outcome = 'accepted'),
+i AS (SELECT attempt_id, page, json_extract_string(elem, '$.id') AS id FROM e)
+SELECT attempt_id, id, count(*) AS n_occurrences, list_sort(list(DISTINCT page)) AS pages
+FROM i WHERE id IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""
+
+FIELD_TYPES_SQL = _CLASSIFIED + """,
+e AS (SELECT unnest(json_extract(body, '$[*]')) AS elem FROM c WHERE status = 200 AND problem IS NULL),
+kv AS (SELECT unnest(json_keys(elem)) AS field, elem FROM e),
+t AS (
+  SELECT field, CASE json_type(json_extract(elem, '$."' || field || '"'))
+                  WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                  WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS kind
+  FROM kv)
+SELECT field, count(*) AS n_records, count(*) FILTER (WHERE kind = 'null') AS n_null,
+       list_sort(list(DISTINCT kind)) AS json_types
+FROM t GROUP BY field
+"""
