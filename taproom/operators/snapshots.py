@@ -70,20 +70,38 @@ def with_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
     return df.join(F.broadcast(dates), "snapshot_date")
 
 
+def both_roles(df: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each row twice: as 'now' of the pair ending at its snapshot and as
+    'prev' of the pair starting there (pairs past either end are dropped).
+
+    Adds pair_date (the later snapshot of the pair), pair_prev and is_now.
+    One pass over the rows, so the caller groups once instead of joining
+    two copies.
+    """
+    roles = F.explode(F.array(
+        F.struct(F.col("snapshot_date").alias("pair_date"), F.col("prev_date").alias("pair_prev"),
+                 F.lit(True).alias("is_now")),
+        F.struct(F.col("next_date").alias("pair_date"), F.col("snapshot_date").alias("pair_prev"),
+                 F.lit(False).alias("is_now")),
+    ))
+    keep = [c for c in df.columns if c != "snapshot_date"]
+    out = with_dates(df, dates).select(*keep, roles.alias("_r")).select(
+        *keep, "_r.pair_date", "_r.pair_prev", "_r.is_now")
+    return out.where(F.col("pair_date").isNotNull() & F.col("pair_prev").isNotNull())
+
+
 def consecutive_pairs(dedup: DataFrame, dates: DataFrame) -> DataFrame:
     """Each id's record in each pair of consecutive snapshots, side by side.
 
     Columns: snapshot_date, prev_date, id, now (struct or null), prev (struct
-    or null). One full outer join keyed by (snapshot_date, id).
+    or null). One grouping by (pair, id) over the records in both roles;
+    every group holds at most two rows.
     """
     fields = F.struct(*ATTRIBUTE_FIELDS)
-    now = with_dates(dedup, dates).where(F.col("prev_date").isNotNull()).select(
-        "snapshot_date", "prev_date", "id", fields.alias("now")
-    )
-    prev = with_dates(dedup, dates).where(F.col("next_date").isNotNull()).select(
-        F.col("next_date").alias("snapshot_date"),
-        F.col("snapshot_date").alias("prev_date"),
-        "id",
-        fields.alias("prev"),
+    roles = both_roles(dedup.select("snapshot_date", "id", fields.alias("rec")), dates)
+    return roles.groupBy(
+        F.col("pair_date").alias("snapshot_date"), F.col("pair_prev").alias("prev_date"), "id"
+    ).agg(
+        F.max(F.when(F.col("is_now"), F.col("rec"))).alias("now"),
+        F.max(F.when(~F.col("is_now"), F.col("rec"))).alias("prev"),
     )
-    return now.join(prev, ["snapshot_date", "prev_date", "id"], "full_outer")

@@ -55,14 +55,26 @@ def type_mix_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_cities_by_type(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The k (folded) locations with most rows per (folded) type, ties kept."""
+    """The k (folded) locations with most rows per (folded) type, ties kept.
+
+    rank = 1 + the number of the type's groups with a larger count. It is
+    computed over the distinct count values of each type (far fewer than the
+    groups of a large type), and only the counts ranked within k are joined
+    back, so no task has to order every group of a type.
+    """
     counts = folded_counts(_latest(spark, tables_dir), LOCATION_KEYS).where(
         F.col("brewery_type").isNotNull() & F.col("city").isNotNull()
     )
-    w = Window.partitionBy("brewery_type").orderBy(F.desc("n_rows"))
-    return counts.select(*LOCATION_KEYS, "n_rows", F.rank().over(w).alias("rank")).where(
-        F.col("rank") <= k
-    )
+    per_value = counts.groupBy("brewery_type", "n_rows").agg(F.count(F.lit(1)).alias("_groups"))
+    larger = Window.partitionBy("brewery_type").orderBy(F.desc("n_rows")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = per_value.select(
+        "brewery_type", "n_rows",
+        (F.coalesce(F.sum("_groups").over(larger), F.lit(0)) + 1).cast("int").alias("rank"),
+    ).where(F.col("rank") <= k)
+    # At most k count values per type survive, so the ranked side is small.
+    return counts.join(F.broadcast(ranked), ["brewery_type", "n_rows"]).select(
+        *LOCATION_KEYS, "n_rows", "rank")
 
 
 def city_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,17 +125,25 @@ def paging_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.bool_and(is_array & (F.col("n_elements") == F.col("per_page"))).alias("full"),
         F.bool_and(is_array & (F.col("n_elements") < F.col("per_page"))).alias("short"),
     )
+    # Missing pages come from the gaps between consecutive requested pages, so
+    # only the missing numbers (the output) are ever gathered per attempt.
+    walk = Window.partitionBy("attempt_id").orderBy("page")
+    gaps = per_page.select(
+        "attempt_id", F.coalesce(F.lag("page").over(walk), F.lit(0)).alias("_prev"), "page"
+    ).where(F.col("page") > F.col("_prev") + 1).select(
+        "attempt_id", F.explode(F.sequence(F.col("_prev") + 1, F.col("page") - 1)).alias("_missing"))
+    missing = gaps.groupBy("attempt_id").agg(F.sort_array(F.collect_list("_missing")).alias("missing_pages"))
     per_attempt = per_page.groupBy("attempt_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_pages"),
         F.max("page").alias("max_page"),
-        F.collect_list("page").alias("_pages"),
         F.min(F.when(~F.col("full"), F.col("page"))).alias("_first_not_full"),
         F.max_by("short", "page").alias("_last_short"),
     )
-    missing = F.array_sort(F.array_except(F.sequence(F.lit(1), F.col("max_page")), F.col("_pages")))
-    return per_attempt.select(
-        "attempt_id", "n_pages", "max_page", missing.alias("missing_pages"),
-        ((F.size(missing) == 0)
+    j = per_attempt.join(missing, "attempt_id", "left").withColumn(
+        "missing_pages", F.coalesce(F.col("missing_pages"), F.array().cast("array<int>")))
+    return j.select(
+        "attempt_id", "n_pages", "max_page", "missing_pages",
+        ((F.size("missing_pages") == 0)
          & (F.col("_first_not_full").isNull() | (F.col("_first_not_full") == F.col("max_page")))
          & F.col("_last_short")).alias("complete"),
     )

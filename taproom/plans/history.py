@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from taproom.functions.text import blank_to_null
 from taproom.operators.aggregate import count_by_keys
 from taproom.operators.snapshots import (
-    ATTRIBUTE_FIELDS, consecutive_pairs, dedup_snapshots, snapshot_dates, two_latest_dates,
+    ATTRIBUTE_FIELDS, both_roles, consecutive_pairs, dedup_snapshots, snapshot_dates, two_latest_dates,
     with_dates,
 )
 from taproom.plans.lake import Lake
@@ -186,20 +186,17 @@ def gold_diff_between_snapshots(spark: SparkSession, tables_dir: str) -> DataFra
     """Group counts that changed between consecutive snapshots.
 
     Each snapshot's counts take part twice, as 'now' of its own pair and as
-    'prev' of the next pair; one grouped sum lines them up (null keys are
-    ordinary group values, so no null-safe join is needed).
+    'prev' of the next pair (one pass); one grouped sum lines them up (null
+    keys are ordinary group values, so no null-safe join is needed).
     """
     raw = tables.brewery_raw(spark, tables_dir)
-    dates = snapshot_dates(raw)
-    counts = with_dates(_daily_counts(raw), dates)
-    now = counts.where(F.col("prev_date").isNotNull()).select(
-        "snapshot_date", "prev_date", *LOCATION_KEYS,
-        F.lit(0).cast("long").alias("n_prev"), F.col("count_breweries").alias("n_now"))
-    prev = counts.where(F.col("next_date").isNotNull()).select(
-        F.col("next_date").alias("snapshot_date"), F.col("snapshot_date").alias("prev_date"), *LOCATION_KEYS,
-        F.col("count_breweries").alias("n_prev"), F.lit(0).cast("long").alias("n_now"))
-    out = now.unionByName(prev).groupBy("snapshot_date", "prev_date", *LOCATION_KEYS).agg(
-        F.sum("n_prev").alias("n_prev"), F.sum("n_now").alias("n_now"))
+    roles = both_roles(_daily_counts(raw), snapshot_dates(raw))
+    out = roles.groupBy(
+        F.col("pair_date").alias("snapshot_date"), F.col("pair_prev").alias("prev_date"), *LOCATION_KEYS
+    ).agg(
+        F.sum(F.when(~F.col("is_now"), F.col("count_breweries")).otherwise(0)).alias("n_prev"),
+        F.sum(F.when(F.col("is_now"), F.col("count_breweries")).otherwise(0)).alias("n_now"),
+    )
     return out.withColumn("delta", F.col("n_now") - F.col("n_prev")).where(F.col("delta") != 0)
 
 
