@@ -204,6 +204,15 @@ def feed_volume_check(spark: SparkSession, tables_dir: str, tolerance: float = 0
     return out.withColumn("flagged", F.coalesce(F.abs(F.col("change_ratio")) > tolerance, F.lit(False)))
 
 
+def attempt_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fetch attempt that was skipped or rejected, with its run and the
+    reason: the first page that got no content, or the first failing page."""
+    outcomes = _outcomes(spark, tables_dir).where(F.col("outcome") != att.ACCEPTED)
+    runs = tables.task_runs(spark, tables_dir).select("attempt_id", "dag_id", "logical_date", "try_number")
+    return outcomes.join(runs, "attempt_id", "left").select(
+        "attempt_id", "dag_id", "logical_date", "try_number", "outcome", "reason")
+
+
 def skipped_fetch_rebuilds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days whose fetch got no content while silver was rebuilt anyway, with the
     day of the older bronze it was rebuilt from."""
@@ -359,3 +368,22 @@ SELECT field, count(*) AS n_records, count(*) FILTER (WHERE kind = 'null') AS n_
        list_sort(list(DISTINCT kind)) AS json_types
 FROM t GROUP BY field
 """
+
+ATTEMPT_REJECTIONS_SQL = _CLASSIFIED + """,
+f AS (
+  SELECT attempt_id, page, status,
+         CASE WHEN status IS NULL THEN 'no response: ' || coalesce(error, 'unknown error')
+              WHEN status <> 200 THEN 'HTTP ' || status
+              WHEN problem IS NOT NULL THEN 'body ' || problem END AS fault
+  FROM c),
+s AS (
+  SELECT attempt_id, min(page) FILTER (WHERE status = 204) AS skip_page,
+         arg_min(fault, (page, fault)) FILTER (WHERE fault IS NOT NULL) AS fault,
+         min(page) FILTER (WHERE fault IS NOT NULL) AS fault_page
+  FROM f GROUP BY attempt_id)
+SELECT s.attempt_id, r.dag_id, r.logical_date, r.try_number, o.outcome,
+       CASE WHEN skip_page IS NOT NULL THEN 'page ' || skip_page || ': no content (204)'
+            ELSE 'page ' || fault_page || ': ' || s.fault END AS reason
+FROM s JOIN o USING (attempt_id) LEFT JOIN r ON r.attempt_id = s.attempt_id
+WHERE o.outcome <> 'accepted'
+"""
