@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taproom.functions.paths import directory_of, file_key
+
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
@@ -16,7 +18,7 @@ def partition_sizes(spark: SparkSession, root: str) -> DataFrame:
     (file contents are not read)."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.parquet").load(root).select("path", "length"))
-    return files.groupBy(F.regexp_extract("path", "^(.*)/[^/]*$", 1).alias("_dir")).agg(
+    return files.groupBy(directory_of(file_key(F.col("path"), False)).alias("_dir")).agg(
         F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("files"))
 
 
@@ -28,7 +30,7 @@ def compact_tree(spark: SparkSession, source: str, target: str, schema: T.Struct
     the row, so no task writes more than about ``target_bytes``."""
     keys = list(partition_by)
     rows = spark.read.schema(schema).parquet(source).withColumn(
-        "_dir", F.regexp_extract(F.input_file_name(), "^(.*)/[^/]*$", 1))
+        "_dir", directory_of(file_key(F.input_file_name(), True)))
     sizes = partition_sizes(spark, source).select(
         "_dir", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).alias("_n"))
     salted = rows.join(sizes, "_dir", "left").withColumn(
