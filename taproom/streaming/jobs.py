@@ -17,6 +17,11 @@ from taproom.operators import attempts as att
 from taproom.sources.files import CSV_OPTIONS
 from taproom.sources.tables import LOCATION_KEYS
 from taproom.streaming.upsert_log import current_rows, log_batch, run_to_end
+from taproom.workdirs import materialize
+
+DAY_US = 86_400_000_000
+SETTLED_SCHEMA = "attempt_id bigint, outcome string, reason string, batch_id int"
+OPEN_SCHEMA = "attempt_id bigint, first_day date, batch_id int"
 
 # ------------------------------------------------------------ status windows
 
@@ -139,46 +144,84 @@ def run_failure_alerts(spark: SparkSession, runs: DataFrame, checkpoint: str, ou
 # ------------------------------------------------------------- bronze landing
 
 
-def land_settled_attempts(staging: str, settled: str, bronze: str):
+def land_settled_attempts(staging: str, open_attempts: str, settled: str, bronze: str):
     """foreachBatch step of the continuous ingest.
 
-    New pages (request_ids not staged before) are parsed once and staged;
-    then every attempt touched by the batch is settled from its staged pages:
-    skipped on a 204, rejected on a fault, accepted once a short final page
-    has arrived. Accepted attempts are landed as their own CSV partition, and
-    each settlement is recorded once.
+    New pages (request_ids not staged before) are parsed once and staged,
+    partitioned by request day; every attempt touched by the batch is then
+    settled from its staged pages: skipped on a 204, rejected on a fault,
+    accepted once a short final page has arrived. Accepted attempts are
+    landed as their own CSV partition and every settlement is recorded once.
+
+    Reads stay bounded: duplicates are looked up only in the batch's request
+    days, and pages only from the first day of the oldest still-open attempt
+    (a small table of open attempts is versioned per batch). Every write is
+    keyed by batch_id, so a replayed batch replaces its own output.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.dropDuplicates(["request_id"])
+        day = F.date_from_unix_date(F.floor(F.unix_micros("requested_at") / DAY_US).cast("int"))
+        new = materialize(batch.dropDuplicates(["request_id"]).withColumn("request_day", day))
+        days = [r[0] for r in new.select("request_day").distinct().collect()]
+        if not days:
+            return
+        staged_rows = att.parse_pages(new).withColumn("batch_id", F.lit(batch_id))
+        staged_schema = staged_rows.schema
         if _exists(spark, staging):
-            new = new.join(spark.read.parquet(staging).select("request_id"), "request_id", "left_anti")
-        parsed = att.parse_pages(new).withColumn("batch_id", F.lit(batch_id))
-        (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(staging))
-        touched = spark.read.parquet(staging).where(F.col("batch_id") == batch_id).select("attempt_id").distinct()
-        pages = spark.read.parquet(staging).join(touched, "attempt_id", "left_semi")
+            seen = (spark.read.schema(staged_schema).parquet(staging)
+                    .where(F.col("request_day").isin(days)).select("request_id"))
+            staged_rows = staged_rows.join(seen, "request_id", "left_anti")
+        (staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("request_day", "batch_id").parquet(staging))
+
+        touched = new.groupBy("attempt_id").agg(F.min("request_day").alias("first_day"))
+        before = _latest_version(spark, open_attempts, batch_id)
+        if before is not None:
+            touched = touched.join(before.withColumnRenamed("first_day", "_prev"), "attempt_id", "left").select(
+                "attempt_id", F.least("first_day", F.coalesce("_prev", "first_day")).alias("first_day"))
+        touched = materialize(touched)
+        lo = touched.select(F.min("first_day")).first()[0]
+        pages = (spark.read.schema(staged_schema).parquet(staging).where(F.col("request_day") >= F.lit(lo))
+                 .join(touched.select("attempt_id"), "attempt_id", "left_semi").drop("request_day", "batch_id"))
         outcomes = att.attempt_outcomes(pages)
-        short = pages.groupBy("attempt_id").agg(F.max(
+        ended = pages.groupBy("attempt_id").agg(F.max(
             (F.col("status") == 200) & F.col("problem").isNull() & (F.col("n_elements") < F.col("per_page"))
         ).alias("_ended"))
-        decided = outcomes.join(short, "attempt_id").where(
-            (F.col("outcome") != att.ACCEPTED) | F.col("_ended")).select("attempt_id", "outcome", "reason")
+        decided = outcomes.join(ended, "attempt_id").where(
+            (F.col("outcome") != att.ACCEPTED) | F.coalesce(F.col("_ended"), F.lit(False))
+        ).select("attempt_id", "outcome", "reason")
         if _exists(spark, settled):
-            decided = decided.join(spark.read.parquet(settled).select("attempt_id"), "attempt_id", "left_anti")
-        decided = decided.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
-        accepted = decided.where(F.col("outcome") == att.ACCEPTED).select("attempt_id")
-        records = att.bronze_records(pages.join(accepted, "attempt_id", "left_semi"),
-                                     decided.select("attempt_id", "outcome", "reason"))
+            done = (spark.read.schema(SETTLED_SCHEMA).parquet(settled)
+                    .where(F.col("batch_id") != batch_id).select("attempt_id"))
+            decided = decided.join(done, "attempt_id", "left_anti")
+        decided = materialize(decided.withColumn("batch_id", F.lit(batch_id)))
+        accepted = decided.where(F.col("outcome") == att.ACCEPTED).select("attempt_id", "outcome", "reason")
+        records = att.bronze_records(pages.join(accepted.select("attempt_id"), "attempt_id", "left_semi"), accepted)
         (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
          .partitionBy("attempt_id").csv(bronze))
         (decided.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(settled))
+        still_open = touched.unionByName(before) if before is not None else touched
+        still_open = still_open.groupBy("attempt_id").agg(F.min("first_day").alias("first_day")).join(
+            decided.select("attempt_id"), "attempt_id", "left_anti")
+        (still_open.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(open_attempts))
 
     return step
 
 
+def _latest_version(spark: SparkSession, path: str, batch_id: int):
+    """The newest version of a per-batch table written before ``batch_id``."""
+    if not _exists(spark, path):
+        return None
+    versions = spark.read.schema(OPEN_SCHEMA).parquet(path).where(F.col("batch_id") < batch_id)
+    last = versions.select(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return versions.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -189,12 +232,13 @@ def run_bronze_landing(spark: SparkSession, pages: DataFrame, checkpoint: str, r
     """Land API responses into bronze as they are logged; returns the bronze
     rows of every landed (accepted) attempt."""
     staging, settled, bronze = f"{root}/staging", f"{root}/settled", f"{root}/bronze"
-    q = (pages.writeStream.foreachBatch(land_settled_attempts(staging, settled, bronze))
+    open_attempts = f"{root}/open_attempts"
+    q = (pages.writeStream.foreachBatch(land_settled_attempts(staging, open_attempts, settled, bronze))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(q)
-    accepted = spark.read.parquet(settled).where(F.col("outcome") == att.ACCEPTED).select(
-        "attempt_id", "outcome", "reason")
-    staged = spark.read.parquet(staging).drop("batch_id")
+    accepted = spark.read.schema(SETTLED_SCHEMA).parquet(settled).where(
+        F.col("outcome") == att.ACCEPTED).select("attempt_id", "outcome", "reason")
+    staged = spark.read.parquet(staging).drop("batch_id", "request_day")
     return att.bronze_records(staged.join(accepted.select("attempt_id"), "attempt_id", "left_semi"), accepted)
 
 
