@@ -20,16 +20,23 @@ def partition_list(partition_by: str | Sequence[str] | None) -> list[str]:
     return list(partition_by)
 
 
+# Multi-line CSV files cannot be split on read, so part files are capped.
+CSV_RECORDS_PER_FILE = 1_000_000
+
+
 def write_csv_snapshot(
-    df: DataFrame, path: str, mode: str = "overwrite", partition_by=None
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by=None,
+    records_per_file: int = CSV_RECORDS_PER_FILE,
 ) -> None:
     """Write a CSV snapshot with a header row and no index column.
 
     Leading and trailing white space is kept, quotes are doubled and newlines
-    stay inside quoted fields, so the snapshot reads back unchanged.
+    stay inside quoted fields, so the snapshot reads back unchanged. Each part
+    file holds at most ``records_per_file`` rows, so reading the snapshot (one
+    task per file) keeps its parallelism as the snapshot grows.
     """
     keys = partition_list(partition_by)
-    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    writer = df.write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", records_per_file)
     if keys:
         writer = writer.partitionBy(*keys)
     writer.csv(path)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from taproom.functions.text import blank_to_null, trim_ws
 from taproom.operators import attempts as att
+from taproom.sinks.files import CSV_RECORDS_PER_FILE
 from taproom.sources.files import CSV_OPTIONS
 from taproom.sources.tables import LOCATION_KEYS
 from taproom.streaming.upsert_log import current_rows, log_batch, run_to_end
@@ -199,6 +200,7 @@ def land_settled_attempts(staging: str, open_attempts: str, settled: str, bronze
         accepted = decided.where(F.col("outcome") == att.ACCEPTED).select("attempt_id", "outcome", "reason")
         records = att.bronze_records(pages.join(accepted.select("attempt_id"), "attempt_id", "left_semi"), accepted)
         (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
+         .option("maxRecordsPerFile", CSV_RECORDS_PER_FILE)
          .partitionBy("attempt_id").csv(bronze))
         (decided.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(settled))
