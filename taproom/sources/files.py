@@ -48,3 +48,39 @@ def read_parquet_tree(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+# Characters Spark escapes as %XX in partition directory names.
+_ESCAPED = {chr(c) for c in range(0x01, 0x20)} | set("\"#%'*/:=?\\\x7f{[]^")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_dir_value(value) -> str:
+    """A key value as it appears in a partition directory name."""
+    if value is None or value == "":
+        return NULL_PARTITION
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in str(value))
+
+
+def read_partitions(
+    spark: SparkSession, root: str, schema: StructType, partition_by, equals: dict
+) -> DataFrame:
+    """Read only the partition directories whose keys equal the given values.
+
+    The path is a glob with the escaped value at each given key level and a
+    wildcard at the others, so only matching directories are listed; the
+    ``basePath`` option keeps the keys as columns. The equality is also
+    applied as a filter, so the result is exact whatever the listing.
+    """
+    from pyspark.sql import functions as F
+
+    keys = list(partition_by)
+    unknown = set(equals) - set(keys)
+    if unknown:
+        raise ValueError(f"{sorted(unknown)} are not partition keys {keys}")
+    levels = [f"{k}={partition_dir_value(equals[k])}" if k in equals else f"{k}=*" for k in keys]
+    glob = "/".join([root.rstrip("/"), *levels])
+    df = spark.read.schema(schema).option("basePath", root).parquet(glob)
+    for k, v in equals.items():
+        df = df.where(F.col(k).isNull() if v is None else F.col(k) == v)
+    return df
