@@ -353,9 +353,9 @@ WHERE snapshot_date = (SELECT max(snapshot_date) FROM brewery_raw
 
 LATE_LANDINGS_SQL = """
 SELECT snapshot_date, count(*) AS n_rows,
-       count(*) FILTER (WHERE landed_at > snapshot_date::TIMESTAMPTZ + INTERVAL 48 HOUR) AS n_late,
+       count(*) FILTER (WHERE landed_at > timezone('UTC', snapshot_date::TIMESTAMP) + INTERVAL 48 HOUR) AS n_late,
        min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
-       (count(*) FILTER (WHERE landed_at > snapshot_date::TIMESTAMPTZ + INTERVAL 48 HOUR))::DOUBLE / count(*) AS late_share
+       (count(*) FILTER (WHERE landed_at > timezone('UTC', snapshot_date::TIMESTAMP) + INTERVAL 48 HOUR))::DOUBLE / count(*) AS late_share
 FROM brewery_raw GROUP BY snapshot_date
 """
 
