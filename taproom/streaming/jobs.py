@@ -38,11 +38,33 @@ def status_windows(pages: DataFrame, slow_ms: int = 10000, delay: str = "2 hours
              "status", "n_requests", "n_slow")
 
 
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, status int, n_requests bigint, n_slow bigint"
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows still held in the aggregation state (not yet passed by the
+    watermark), with their current counts, read from the checkpoint."""
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    ops = [r[0] for r in meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").collect()]
+    if not ops:
+        return spark.createDataFrame([], WINDOW_SCHEMA)
+    state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
+    counts = F.col("value").cast("struct<n_requests:bigint,n_slow:bigint>")
+    return state.select(
+        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+        F.col("key.status").alias("status"), counts.alias("v"),
+    ).select("window_start", "window_end", "status", "v.n_requests", "v.n_slow")
+
+
 def run_status_windows(spark: SparkSession, pages: DataFrame, checkpoint: str, out: str) -> DataFrame:
-    q = (status_windows(pages).writeStream.outputMode("update").foreachBatch(log_batch(out))
+    """Append each window to ``out`` once the watermark (requested_at minus two
+    hours) passes its end; the current result is the emitted windows plus the
+    windows still open in the state."""
+    q = (status_windows(pages).writeStream.outputMode("append").format("parquet").option("path", out)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(q)
-    return current_rows(spark, out, ["window_start", "status"])
+    closed = spark.read.schema(WINDOW_SCHEMA).parquet(out)
+    return closed.unionByName(open_windows(spark, checkpoint))
 
 
 # -------------------------------------------------------- per-snapshot gold
