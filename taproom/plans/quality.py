@@ -10,7 +10,6 @@ from taproom.functions.text import is_blank, is_padded, normalize_key, trim_ws
 from taproom.operators.aggregate import count_by_keys
 from taproom.operators.columns import drop_columns
 from taproom.operators.snapshots import latest_snapshot
-from taproom.sinks.files import write_parquet
 from taproom.sources import tables
 from taproom.sources.tables import DIRECTORY_FIELDS, LOCATION_KEYS
 from taproom.workdirs import new_path

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
-from taproom.functions.text import blank_to_null
 from taproom.operators.snapshots import latest_snapshot
 from taproom.sinks.files import write_csv_snapshot, write_parquet
 from taproom.sources import tables
 from taproom.sources.files import read_csv_snapshot, read_parquet_tree
 from taproom.sources.tables import DIRECTORY_FIELDS, LOCATION_KEYS
 from taproom.workdirs import new_path
-from pyspark.sql import types as T
 
 
 def csv_snapshot_round_trip(spark: SparkSession, first: DataFrame, second: DataFrame) -> DataFrame:

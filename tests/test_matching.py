@@ -5,8 +5,6 @@ import os
 import re
 import unicodedata
 
-from pyspark.sql import functions as F
-
 from taproom.plans import classifier, matching
 
 from .conftest import duck
