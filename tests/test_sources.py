@@ -38,3 +38,25 @@ def test_empty_input_gives_empty_zones(spark):
     assert gold.columns == ["brewery_type", "country", "state_province", "city", "count_breweries"]
     silver = medallion.read_silver(spark, lake, medallion.silver_schema(medallion.API_BRONZE_SCHEMA))
     assert silver.count() == 0 and "state" not in silver.columns
+
+
+def test_csv_rows_shorter_or_longer_than_header(spark):
+    from taproom.sources.files import read_csv_snapshot
+
+    folder = tempfile.mkdtemp(prefix="ragged-csv-")
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as fh:
+        fh.write("id,name,city\n1,Alpha\n2,Beta,Bend,extra\n3,\"Gamma, \"\"G\"\"\",\n")
+    rows = sorted(tuple(r) for r in read_csv_snapshot(spark, folder).collect())
+    assert rows == [("1", "Alpha", None), ("2", "Beta", "Bend"), ("3", 'Gamma, "G"', None)]
+
+
+def test_all_null_key_stays_text(spark):
+    from taproom.sinks.files import write_parquet
+    from taproom.sources.files import read_parquet_tree
+
+    df = spark.createDataFrame([("a", None), ("b", None)], "id string, city string")
+    path = new_path(spark, "null-key")
+    write_parquet(df, path, ["city"])
+    back = read_parquet_tree(spark, path, df.schema)
+    assert dict(back.dtypes)["city"] == "string"
+    assert sorted(tuple(r) for r in back.collect()) == [("a", None), ("b", None)]
