@@ -213,6 +213,48 @@ def attempt_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
         "attempt_id", "dag_id", "logical_date", "try_number", "outcome", "reason")
 
 
+def feed_record_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and landed day: records added, removed and changed (by id)
+    against the feed's previous landed day.
+
+    A day's records come from its accepted fetch with the greatest try; an id
+    sent twice in one fetch keeps its greatest record. Days are paired with
+    the previous landed day of the same feed, and each day's records take
+    part in both pairs in one pass, grouped once by (feed, day, id).
+    """
+    cols = ("request_id", "attempt_id", "page", "per_page", "status", "error")
+    parsed = materialize(_parsed(spark, tables_dir, *cols))
+    outcomes = att.attempt_outcomes(parsed).where(F.col("outcome") == att.ACCEPTED)
+    runs = tables.task_runs(spark, tables_dir).select("attempt_id", "dag_id", "logical_date", "try_number")
+    chosen = outcomes.join(runs, "attempt_id").groupBy("dag_id", "logical_date").agg(
+        F.max_by("attempt_id", "try_number").alias("attempt_id"))
+    days = Window.partitionBy("dag_id").orderBy("logical_date")
+    landed = chosen.select(
+        "dag_id", "logical_date", "attempt_id",
+        F.lag("logical_date").over(days).alias("prev_date"), F.lead("logical_date").over(days).alias("next_date"))
+    pages = parsed.join(landed.select("attempt_id", "dag_id", "logical_date", "prev_date", "next_date"),
+                        "attempt_id")
+    fields = [f for f in tables.DIRECTORY_FIELDS if f != "id"]
+    recs = att.page_records(pages, "dag_id", "logical_date", "prev_date", "next_date").select(
+        "dag_id", "logical_date", "prev_date", "next_date", F.col("fields")["id"].alias("id"),
+        F.struct(*[F.col("fields")[f].alias(f) for f in fields]).alias("rec")).where(F.col("id").isNotNull())
+    per_id = recs.groupBy("dag_id", "logical_date", "prev_date", "next_date", "id").agg(F.max("rec").alias("rec"))
+    roles = per_id.select("dag_id", "id", "rec", F.explode(F.array(
+        F.struct(F.col("logical_date").alias("day"), F.col("prev_date").alias("prev"), F.lit(True).alias("is_now")),
+        F.struct(F.col("next_date").alias("day"), F.col("logical_date").alias("prev"), F.lit(False).alias("is_now")),
+    )).alias("r")).where(F.col("r.day").isNotNull() & F.col("r.prev").isNotNull())
+    pairs = roles.groupBy("dag_id", F.col("r.day").alias("logical_date"), F.col("r.prev").alias("prev_date"), "id").agg(
+        F.max(F.when(F.col("r.is_now"), F.col("rec"))).alias("now"),
+        F.max(F.when(~F.col("r.is_now"), F.col("rec"))).alias("before"))
+    return pairs.groupBy("dag_id", "logical_date", "prev_date").agg(
+        F.count("now").alias("n_records"),
+        F.count_if(F.col("before").isNull()).alias("n_added"),
+        F.count_if(F.col("now").isNull()).alias("n_removed"),
+        F.count_if(F.col("now").isNotNull() & F.col("before").isNotNull()
+                   & ~F.col("now").eqNullSafe(F.col("before"))).alias("n_changed"),
+    )
+
+
 def skipped_fetch_rebuilds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days whose fetch got no content while silver was rebuilt anyway, with the
     day of the older bronze it was rebuilt from."""

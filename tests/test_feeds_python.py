@@ -183,3 +183,45 @@ def test_filter_http_status(spark, tables_dir):
                       for r in p.itertuples())
     assert sorted(tuple(r) for r in feeds.filter_http_status(spark, tables_dir).collect()) == sorted(
         expected, key=lambda r: r)
+
+
+def test_feed_record_churn(spark, tables_dir):
+    p = _pages(tables_dir)
+    outcome = _outcomes(p)
+    runs = pd.read_parquet(f"{tables_dir}/task_runs.parquet").drop_duplicates("attempt_id").set_index("attempt_id")
+    chosen = {}
+    for aid, kind in outcome.items():
+        if kind == "accepted" and aid in runs.index:
+            r = runs.loc[aid]
+            key = (r.dag_id, r.logical_date)
+            if key not in chosen or r.try_number > chosen[key][0]:
+                chosen[key] = (r.try_number, aid)
+    fields = [f for f in DIRECTORY_FIELDS if f != "id"]
+
+    def order(rec):
+        return tuple((0, "") if v is None else (1, v) for v in rec)
+
+    records = {}
+    for (dag, day), (_, aid) in chosen.items():
+        recs = {}
+        for els in p[p["attempt_id"] == aid]["elements"]:
+            for e in els:
+                i = _text(e.get("id"))
+                if i is None:
+                    continue
+                rec = tuple(_text(e.get(f)) for f in fields)
+                if i not in recs or order(rec) > order(recs[i]):
+                    recs[i] = rec
+        records[(dag, day)] = recs
+    expected = []
+    by_dag = defaultdict(list)
+    for dag, day in records:
+        by_dag[dag].append(day)
+    for dag, days in by_dag.items():
+        days.sort()
+        for prev, day in zip(days, days[1:]):
+            now, before = records[(dag, day)], records[(dag, prev)]
+            expected.append((dag, day, prev, len(now), len(set(now) - set(before)), len(set(before) - set(now)),
+                             sum(1 for i in set(now) & set(before) if now[i] != before[i])))
+    got = sorted(tuple(r) for r in feeds.feed_record_churn(spark, tables_dir).collect())
+    assert got == sorted(expected)

@@ -20,6 +20,7 @@ JOBS = [
     feeds.filter_http_status, feeds.body_quarantine, feeds.json_field_discovery, feeds.schema_drift,
     feeds.cross_page_duplicates, feeds.paging_completeness, feeds.fetch_attempt_audit,
     feeds.feed_freshness, feeds.feed_volume_check, feeds.skipped_fetch_rebuilds, feeds.attempt_rejections,
+    feeds.feed_record_churn,
     scheduler.missed_run_catchup, scheduler.run_duration_monitor, scheduler.task_failure_summary,
     scheduler.end_to_end_latency, storage.sink_parquet_partitioned,
     matching.duplicate_brewery_clusters, matching.nearby_brewery_pairs, classifier.brewery_type_classifier,
@@ -28,7 +29,7 @@ JOBS = [
 PYTHON_OK = {
     "bronze_ingest", "body_quarantine", "json_field_discovery", "schema_drift", "cross_page_duplicates",
     "paging_completeness", "fetch_attempt_audit", "feed_freshness", "feed_volume_check",
-    "skipped_fetch_rebuilds", "attempt_rejections", "key_variant_groups", "normalized_gold_counts",
+    "skipped_fetch_rebuilds", "attempt_rejections", "feed_record_churn", "key_variant_groups", "normalized_gold_counts",
     "type_mix_by_country", "top_cities_by_type", "city_centroids", "duplicate_brewery_clusters",
     "brewery_type_classifier", "medallion_refresh",
 }
