@@ -124,3 +124,38 @@ pairs AS (
   FROM q a JOIN q b ON a.id < b.id)
 SELECT * FROM pairs WHERE distance_km <= 0.1
 """
+
+DUPLICATE_CLUSTERS_SQL = r"""
+WITH RECURSIVE latest AS (
+  SELECT * FROM brewery_raw WHERE snapshot_date = (SELECT max(snapshot_date) FROM brewery_raw)),
+d AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, id DESC NULLS LAST,
+      name DESC NULLS LAST, brewery_type DESC NULLS LAST, address_1 DESC NULLS LAST, address_2 DESC NULLS LAST,
+      address_3 DESC NULLS LAST, city DESC NULLS LAST, state_province DESC NULLS LAST, postal_code DESC NULLS LAST,
+      country DESC NULLS LAST, longitude DESC NULLS LAST, latitude DESC NULLS LAST, phone DESC NULLS LAST,
+      website_url DESC NULLS LAST, state DESC NULLS LAST, street DESC NULLS LAST) AS rn
+    FROM latest) x WHERE rn = 1),
+k AS (
+  SELECT id,
+         CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 7
+              THEN 'p:' || regexp_replace(phone, '[^0-9]', '', 'g') END AS pk,
+         'w:' || nullif(regexp_replace(regexp_replace(regexp_replace(lower(trim(website_url)),
+              '^[a-z][a-z0-9+.-]*://', ''), '^www\.', ''), '/+$', ''), '') AS wk,
+         CASE WHEN nullif(regexp_replace(lower(trim(nfc_normalize(name))), '\s+', ' ', 'g'), '') IS NOT NULL
+               AND nullif(regexp_replace(lower(trim(nfc_normalize(city))), '\s+', ' ', 'g'), '') IS NOT NULL
+              THEN 'n:' || regexp_replace(lower(trim(nfc_normalize(name))), '\s+', ' ', 'g') || chr(0)
+                   || regexp_replace(lower(trim(nfc_normalize(city))), '\s+', ' ', 'g') END AS nk
+  FROM d),
+keys AS (
+  SELECT id, pk AS key FROM k WHERE pk IS NOT NULL
+  UNION ALL SELECT id, wk FROM k WHERE wk IS NOT NULL
+  UNION ALL SELECT id, nk FROM k WHERE nk IS NOT NULL),
+edges AS (SELECT DISTINCT a.id AS src, b.id AS dst FROM keys a JOIN keys b ON a.key = b.key AND a.id <> b.id),
+reach(src, dst) AS (
+  SELECT src, dst FROM edges
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+comp AS (SELECT src AS id, least(src, min(dst)) AS cluster_id FROM reach GROUP BY src)
+SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
+"""
