@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from taproom.llm.contamination import benchmark_hits
 from taproom.llm.language import label_languages, learn_languages
+from taproom.llm.language_model import score_texts
 from taproom.llm.licences import licence_notices
 from taproom.llm.line_dedup import remove_repeated_lines
+from taproom.llm.near_copies import near_copy_groups
 from taproom.llm.pieces import decode_texts, encode_texts, load_pieces
 from taproom.llm.quality import labelled_features, learn_rules, rule_expression, text_statistics
 from taproom.workdirs import materialize
@@ -75,3 +77,17 @@ def encoded_documents(spark: SparkSession, tables_dir: str, pieces: str | None =
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return remove_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_removed")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word runs."""
+    groups = near_copy_groups(_table(spark, tables_dir, "documents"), n=3, percent=90)
+    return groups.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a model of the documents not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(docs, ~held_out).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
