@@ -12,6 +12,7 @@ from taproom.llm.language_model import score_texts
 from taproom.llm.licences import licence_notices
 from taproom.llm.line_dedup import remove_repeated_lines
 from taproom.llm.near_copies import near_copy_groups
+from taproom.llm.personal_data import personal_data
 from taproom.llm.pieces import decode_texts, encode_texts, load_pieces
 from taproom.llm.quality import labelled_features, learn_rules, rule_expression, text_statistics
 from taproom.workdirs import materialize
@@ -91,3 +92,14 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return score_texts(docs, ~held_out).withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data or secrets."""
+    found = personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", count("email"), count("ip"), count("card"), count("phone"),
+        F.sha2(listed("fixed"), 256).alias("base_sha256"), listed(F.concat("fixed", "learned")).alias("spans"),
+    )
