@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from taproom.llm.contamination import benchmark_hits
+from taproom.llm.id_files import read_ids, write_ids
 from taproom.llm.language import label_languages, learn_languages
 from taproom.llm.language_model import score_texts
 from taproom.llm.licences import licence_notices
@@ -15,7 +16,7 @@ from taproom.llm.near_copies import near_copy_groups
 from taproom.llm.personal_data import personal_data
 from taproom.llm.pieces import decode_texts, encode_texts, load_pieces
 from taproom.llm.quality import labelled_features, learn_rules, rule_expression, text_statistics
-from taproom.workdirs import materialize
+from taproom.workdirs import materialize, new_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -103,3 +104,15 @@ def personal_data_places(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", count("email"), count("ip"), count("card"), count("phone"),
         F.sha2(listed("fixed"), 256).alias("base_sha256"), listed(F.concat("fixed", "learned")).alias("spans"),
     )
+
+
+def token_id_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write every document as token ids and report what the files hold of each.
+
+    `tokenizer` is a vocabulary file; by default the one in the folder that TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    write_ids(_table(spark, tables_dir, "documents"), vocabulary, path := new_path(spark, "token-ids"))
+    return read_ids(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
