@@ -25,7 +25,7 @@ from taproom.llm.queries import contaminated
 from taproom.workdirs import new_path
 
 #: A document stays if this share of its words is in one language.
-CLEAR_LANGUAGE = 0.5
+CLEAR_LANGUAGE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from taproom.llm.words import LOWER, UNSPACED, find_words, hash_words, slices
 from taproom.workdirs import new_path
 
 #: Text in a slice. Larger slices repeat fewer vocabulary entries but need more memory.
-SLICE_TEXT = 12 << 20
+SLICE_TEXT = 6 << 20
 
 
 class Slice(NamedTuple):
