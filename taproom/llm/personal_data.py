@@ -26,7 +26,7 @@ FORMS = {
 #: Text that a form can't do without, to skip most texts quickly.
 NEEDS = {"email": "@", "phone": "+"}
 
-_BYTE = r"0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+_BYTE = r"0*+(?:[1-9][0-9]?|1[0-9]{2}|2[0-4][0-9]|25[0-5])?"
 _INSTANCE = r"(?<![^ \t\n\r])[^ \t\n\r0-9@]*+[0-9@][^ \t\n\r]*+"
 _SECRET = r"^[^A-Za-z0-9]*+(?=[A-Za-z]*+[0-9])[A-Za-z0-9_-]{32,}+[^A-Za-z0-9]*+$"
 

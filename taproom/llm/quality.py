@@ -28,13 +28,13 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_re
 
 #: What rules may look at. Each is 0 where its divisor is 0.
 FEATURES = {
-    "words": F.col("n_words").cast("double"),
-    "word_length": F.try_divide("word_chars", "n_words"),
-    "symbols_per_word": F.try_divide("n_symbols", "n_words"),
-    "marks_per_word": F.try_divide("n_marks", "n_words"),
-    "upper_share": F.try_divide("n_upper", "word_chars"),
-    "repeated_line_share": F.try_divide("n_dup_lines", "n_lines"),
-    "repeated_word_share": F.try_divide("n_repeat_words", "n_words"),
+    "words": "double(n_words)",
+    "word_length": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "marks_per_word": "try_divide(n_marks, n_words)",
+    "upper_share": "try_divide(n_upper, word_chars)",
+    "repeated_line_share": "try_divide(n_dup_lines, n_lines)",
+    "repeated_word_share": "try_divide(n_repeat_words, n_words)",
 }
 
 
@@ -100,7 +100,7 @@ def labelled_features(statistics: DataFrame, labels: DataFrame, key: str = "doc_
     """
     known = labels.select(F.col(key).alias("_key"), (F.col(label) == 0).alias("bad")).dropna()
     rows = statistics.join(known, F.col(key) == F.col("_key"))
-    rows = rows.select("_key", "bad", *(F.coalesce(f, F.lit(0.0)).alias(n) for n, f in FEATURES.items()))
+    rows = rows.select("_key", "bad", *(F.coalesce(F.expr(f), F.lit(0.0)).alias(n) for n, f in FEATURES.items()))
     return rows.orderBy(F.xxhash64("_key"), *rows.columns).limit(most).drop("_key").toPandas()
 
 
@@ -168,7 +168,7 @@ def rule_expression(rules: list[Rule]) -> Column:
     for rule in rules:
         fits = F.lit(True)
         for c in rule:
-            value = F.coalesce(FEATURES[c.feature], F.lit(0.0))
+            value = F.coalesce(F.expr(FEATURES[c.feature]), F.lit(0.0))
             fits = fits & (value >= c.bound if c.at_least else value < c.bound)
         verdict = F.when(fits, False) if verdict is None else verdict.when(fits, False)
     return F.lit(True) if verdict is None else verdict.otherwise(True)
