@@ -11,6 +11,7 @@ writes) is plain Spark.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -63,6 +64,9 @@ def _kind(v) -> str:
     return "object"
 
 
+_UNPAIRED = re.compile("[\ud800-\udfff]")
+
+
 def _compact(v) -> str:
     if v is None:
         return "null"
@@ -81,13 +85,16 @@ def _compact(v) -> str:
     ) + "}"
 
 
+def _whole(text: str) -> str:
+    """Text that UTF-8 can hold: half of a surrogate pair becomes U+FFFD."""
+    return _UNPAIRED.sub("\ufffd", text)
+
+
 def value_text(v):
     """A top-level value as text: strings decoded, literals as sent, nested compact."""
     if v is None:
         return None
-    if isinstance(v, str):
-        return str.__str__(v)
-    return _compact(v)
+    return _whole(str.__str__(v) if isinstance(v, str) else _compact(v))
 
 
 def parse_body(body, decoder: json.JSONDecoder | None = None):
@@ -103,8 +110,8 @@ def parse_body(body, decoder: json.JSONDecoder | None = None):
         return NOT_ARRAY, None, None, None
     if not all(isinstance(e, dict) for e in value):
         return NON_OBJECT_ELEMENT, len(value), None, None
-    elements = [{k: value_text(v) for k, v in e.items()} for e in value]
-    kinds = [{k: _kind(v) for k, v in e.items()} for e in value]
+    elements = [{_whole(k): value_text(v) for k, v in e.items()} for e in value]
+    kinds = [{_whole(k): _kind(v) for k, v in e.items()} for e in value]
     return None, len(value), elements, kinds
 
 

@@ -7,15 +7,22 @@ otherwise 'rejected' when any request got no response, a status other than
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taproom.functions.json_text import parsed_body
+from taproom.sinks.files import CSV_RECORDS_PER_FILE
+from taproom.sources.files import CSV_OPTIONS
 from taproom.sources.tables import DIRECTORY_FIELDS
 
 ACCEPTED, SKIPPED, REJECTED = "accepted", "skipped", "rejected"
 
 
+def distinct_requests(pages: DataFrame) -> DataFrame:
+    """Log rows with one row per request; rows that repeat a request are exact copies."""
+    return pages.dropDuplicates(["request_id"]) if "request_id" in pages.columns else pages
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add problem, n_elements, elements and kinds from one parse of each body."""
     return pages.withColumn("_p", parsed_body("body")).select(
@@ -84,3 +91,25 @@ def bronze_records(parsed: DataFrame, outcomes: DataFrame | None = None) -> Data
     outcomes = attempt_outcomes(parsed) if outcomes is None else outcomes
     records = page_records(accepted_pages(parsed, outcomes), "attempt_id", "page")
     return directory_columns(records, "attempt_id", "page", "position")
+
+
+#: How landed attempts mark a null, so that it differs from an empty string.
+_NULL = {"nullValue": "\\N"}
+
+
+def land_attempts(records: DataFrame, bronze: str) -> None:
+    """Write each attempt's bronze rows as one CSV snapshot, replacing only the attempts given."""
+    (
+        records.hint("rebalance", "attempt_id").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**CSV_OPTIONS | _NULL | {"emptyValue": '""'}).option("maxRecordsPerFile", CSV_RECORDS_PER_FILE)
+        .partitionBy("attempt_id").csv(bronze)
+    )
+
+
+def read_attempts(spark: SparkSession, bronze: str, attempts: DataFrame) -> DataFrame:
+    """The bronze rows stored for the given attempts: attempt_id, page, position and the 16 fields as text."""
+    fields = ", ".join(f"`{f}` string" for f in DIRECTORY_FIELDS)
+    stored = spark.read.options(**CSV_OPTIONS | _NULL).schema(f"page int, position int, {fields}, attempt_id bigint").csv(bronze)
+    return stored.join(attempts.select("attempt_id"), "attempt_id", "left_semi").select(
+        "attempt_id", "page", "position", *DIRECTORY_FIELDS)

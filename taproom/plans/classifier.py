@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taproom.functions.text import normalize_key, trim_ws
-from taproom.operators.snapshots import dedup_snapshots, latest_snapshot
+from taproom.operators.snapshots import dedup_snapshots
 from taproom.sources import tables
 
 N_FEATURES = 1 << 16
@@ -63,22 +63,26 @@ def predict_types(model, to_type: IndexToString, rows: DataFrame) -> DataFrame:
 
 
 def brewery_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted type for each latest-snapshot record whose type is missing or
+    """Predicted type for each record of any snapshot whose type is missing or
     not a known code, with the model's probability for that type."""
-    records = dedup_snapshots(latest_snapshot(tables.brewery_raw(spark, tables_dir)))
+    records = dedup_snapshots(tables.brewery_raw(spark, tables_dir))
     rows = with_tokens(labelled(records, tables.type_codes(spark, tables_dir)))
     model, to_type = train_type_model(rows.where(F.col("known_type").isNotNull()))
     unknown = rows.where(F.col("known_type").isNull())
     return predict_types(model, to_type, unknown).select(
-        "id", "name", "brewery_type", "country", "city", "predicted_type", "confidence")
+        "id", "snapshot_date", "name", "brewery_type", "country", "city", "predicted_type", "confidence")
 
 
-def held_out_accuracy(spark: SparkSession, tables_dir: str, seed: int = 7) -> float:
-    """Share of correctly predicted types on a random fifth of the labelled rows."""
-    records = dedup_snapshots(latest_snapshot(tables.brewery_raw(spark, tables_dir)))
+def held_out_accuracy(spark: SparkSession, tables_dir: str) -> tuple[float, float]:
+    """Share of correct predictions for a fifth of the breweries, and the share that
+    the most frequent type would get. No brewery is on both sides."""
+    records = dedup_snapshots(tables.brewery_raw(spark, tables_dir))
     rows = with_tokens(labelled(records, tables.type_codes(spark, tables_dir))).where(
         F.col("known_type").isNotNull())
-    train, test = rows.randomSplit([0.8, 0.2], seed)
-    model, to_type = train_type_model(train)
+    held_out = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
+    model, to_type = train_type_model(rows.where(~held_out))
+    test = rows.where(held_out)
+    usual = rows.where(~held_out).groupBy("known_type").count().orderBy(F.desc("count"), "known_type").first()[0]
+    share = lambda ok: F.avg(ok.cast("double"))
     scored = predict_types(model, to_type, test)
-    return scored.select(F.avg((F.col("predicted_type") == F.col("known_type")).cast("double"))).first()[0]
+    return tuple(scored.select(share(F.col("predicted_type") == F.col("known_type")), share(F.col("known_type") == usual)).first())

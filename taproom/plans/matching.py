@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from taproom.functions.geo import EARTH_RADIUS_KM, haversine_km, located, plain_decimal
 from taproom.functions.text import name_key, phone_key, web_key
 from taproom.operators.snapshots import dedup_snapshots, latest_snapshot
+from taproom.operators.components import connected_components
 from taproom.sources import tables
 from taproom.workdirs import materialize
 
@@ -18,9 +19,8 @@ def _latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_edges(records: DataFrame) -> DataFrame:
-    """Edges (src, dst) linking every id to the smallest id sharing one of its
-    keys, in both directions. A key shared by k ids gives 2k edges (a star),
-    never the k^2 pairs of the group."""
+    """Links (a, b) from every id to the smallest id sharing one of its keys. A key
+    shared by k ids gives k - 1 links (a star), never the k^2 pairs of the group."""
     keyed = records.select(
         "id", phone_key("phone").alias("phone_k"), web_key("website_url").alias("web_k"),
         F.when(name_key("name").isNotNull() & name_key("city").isNotNull(),
@@ -32,37 +32,14 @@ def link_edges(records: DataFrame) -> DataFrame:
     )).alias("k")).where(F.col("k").isNotNull())
     hub = keys.groupBy("k").agg(F.min("id").alias("hub"))
     star = keys.join(hub, "k").where(F.col("id") != F.col("hub")).select("id", "hub")
-    return star.select(F.col("id").alias("src"), F.col("hub").alias("dst")).unionByName(
-        star.select(F.col("hub").alias("src"), F.col("id").alias("dst"))).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(id, component) with component the smallest id reachable, by rounds of
-    min-label propagation; lineage is cut each round with a checkpoint.
-    Raises if the labels have not settled after ``max_rounds`` rounds."""
-    edges = materialize(edges)
-    labels = materialize(edges.select(F.col("src").alias("id")).distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label")
-        nxt = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        # Pointer jumping: adopt the label of the current label, halving chains.
-        hop = nxt.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        jumped = materialize(nxt.join(hop, "label", "left").select(
-            "id", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    return star.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
 
 
 def duplicate_brewery_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids of the latest snapshot linked through a shared phone, website, or
     name and city, grouped into connected components of two or more."""
     records = _latest_records(spark, tables_dir)
-    comp = connected_components(link_edges(records)).withColumnRenamed("label", "cluster_id")
+    comp = connected_components(link_edges(records)).withColumnRenamed("component", "cluster_id")
     sizes = comp.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "cluster_id").where(F.col("cluster_size") >= 2).select(
         "id", "cluster_id", "cluster_size")

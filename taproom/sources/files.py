@@ -67,10 +67,11 @@ def read_partitions(
 ) -> DataFrame:
     """Read only the partition directories whose keys equal the given values.
 
-    The path is a glob with the escaped value at each given key level and a
-    wildcard at the others, so only matching directories are listed; the
-    ``basePath`` option keeps the keys as columns. The equality is also
-    applied as a filter, so the result is exact whatever the listing.
+    The path is a glob down to the deepest given key, with the escaped value at
+    each given level and a wildcard at the others, so only matching directories
+    are listed; the ``basePath`` option keeps the keys as columns. The equality
+    is also applied as a filter, so the result is exact whatever the listing.
+    Without a matching directory there are no rows.
     """
     from pyspark.sql import functions as F
 
@@ -79,7 +80,11 @@ def read_partitions(
     if unknown:
         raise ValueError(f"{sorted(unknown)} are not partition keys {keys}")
     levels = [f"{k}={partition_dir_value(equals[k])}" if k in equals else f"{k}=*" for k in keys]
-    glob = "/".join([root.rstrip("/"), *levels])
+    deepest = max((n for n, k in enumerate(keys, 1) if k in equals), default=0)
+    glob = "/".join([root.rstrip("/"), *levels[:deepest]])
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(glob)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path):
+        return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).option("basePath", root).parquet(glob)
     for k, v in equals.items():
         df = df.where(F.col(k).isNull() if v is None else F.col(k) == v)

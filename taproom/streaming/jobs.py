@@ -14,8 +14,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from taproom.functions.text import blank_to_null, trim_ws
 from taproom.operators import attempts as att
-from taproom.sinks.files import CSV_RECORDS_PER_FILE
-from taproom.sources.files import CSV_OPTIONS
 from taproom.sources.tables import LOCATION_KEYS
 from taproom.streaming.upsert_log import current_rows, log_batch, run_to_end
 from taproom.workdirs import materialize
@@ -221,9 +219,7 @@ def land_settled_attempts(staging: str, open_attempts: str, settled: str, bronze
         decided = materialize(decided.withColumn("batch_id", F.lit(batch_id)))
         accepted = decided.where(F.col("outcome") == att.ACCEPTED).select("attempt_id", "outcome", "reason")
         records = att.bronze_records(pages.join(accepted.select("attempt_id"), "attempt_id", "left_semi"), accepted)
-        (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
-         .option("maxRecordsPerFile", CSV_RECORDS_PER_FILE)
-         .partitionBy("attempt_id").csv(bronze))
+        att.land_attempts(records, bronze)
         (decided.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(settled))
         still_open = touched.unionByName(before) if before is not None else touched
@@ -253,17 +249,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def run_bronze_landing(spark: SparkSession, pages: DataFrame, checkpoint: str, root: str) -> DataFrame:
-    """Land API responses into bronze as they are logged; returns the bronze
-    rows of every landed (accepted) attempt."""
+    """Land API responses into bronze as they are logged; returns the stored
+    bronze rows of every landed (accepted) attempt."""
     staging, settled, bronze = f"{root}/staging", f"{root}/settled", f"{root}/bronze"
     open_attempts = f"{root}/open_attempts"
     q = (pages.writeStream.foreachBatch(land_settled_attempts(staging, open_attempts, settled, bronze))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(q)
     accepted = spark.read.schema(SETTLED_SCHEMA).parquet(settled).where(
-        F.col("outcome") == att.ACCEPTED).select("attempt_id", "outcome", "reason")
-    staged = spark.read.parquet(staging).drop("batch_id", "request_day")
-    return att.bronze_records(staged.join(accepted.select("attempt_id"), "attempt_id", "left_semi"), accepted)
+        F.col("outcome") == att.ACCEPTED).select("attempt_id")
+    return att.read_attempts(spark, bronze, accepted)
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)

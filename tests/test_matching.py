@@ -5,6 +5,7 @@ import os
 import re
 import unicodedata
 
+from taproom.operators.components import connected_components
 from taproom.plans import classifier, matching
 
 from .conftest import duck
@@ -69,21 +70,38 @@ def test_clusters_link_transitively(spark):
             ("c", "Gamma  Ales", "Bend", None, "www.B.example"), ("d", "gamma ales", " bend ", None, None),
             ("e", "Solo", "Bend", "123", None)]
     df = spark.createDataFrame(rows, "id string, name string, city string, phone string, website_url string")
-    comp = matching.connected_components(matching.link_edges(df))
+    comp = connected_components(matching.link_edges(df))
     assert {tuple(r) for r in comp.collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "a")}
 
 
+def test_components_settle_on_a_long_chain(spark):
+    # Ids fall towards one end, where a label would move one link a round.
+    links = spark.range(1000).selectExpr("1000 - id as a", "999 - id as b")
+    far = links.union(spark.sql("select 5000L, 5001L union all select 7000L, 7000L union all select null, 1L"))
+    found = {r["id"]: r["component"] for r in connected_components(far).collect()}
+    assert found == {**{i: 0 for i in range(1001)}, 5000: 5000, 5001: 5000, 7000: 7000}
+
+
 def test_nearby_pairs_match_brute_force(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     assert_same(matching.nearby_brewery_pairs(spark, tables_dir), duck(tables_dir), matching.NEARBY_PAIRS_SQL)
 
 
-def test_classifier_beats_majority_class(spark, data_root):
-    tables_dir = os.path.join(data_root, "sf0.01")
-    acc = classifier.held_out_accuracy(spark, tables_dir)
-    raw = spark.read.parquet(f"{tables_dir}/brewery_raw.parquet")
-    assert 0.0 < acc <= 1.0
-    out = classifier.brewery_type_classifier(spark, tables_dir)
+def test_classifier_learns_what_names_tell(spark):
+    # Made-up breweries whose names tell the type; the larger class holds three fifths.
+    kinds = ["micro", "micro", "micro", "brewpub", "brewpub"]
+    words = {"micro": "Small Barrel", "brewpub": "Kitchen Taps"}
+    rows = [(str(i), f"{words[kinds[i % 5]]} {i}", "US", "Ohio", f"Town {i % 7}", kinds[i % 5]) for i in range(200)]
+    df = classifier.with_tokens(spark.createDataFrame(rows, "id string, name string, country string, state_province string, city string, known_type string"))
+    model, to_type = classifier.train_type_model(df.where("int(id) < 150"))
+    scored = classifier.predict_types(model, to_type, df.where("int(id) >= 150"))
+    assert scored.where("predicted_type = known_type").count() == 50
+
+
+def test_classifier_predicts_all_snapshots(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    out = classifier.brewery_type_classifier(spark, tables_dir).collect()
     codes = {r[0] for r in spark.read.parquet(f"{tables_dir}/type_codes.parquet").collect()}
-    assert {r.predicted_type for r in out.collect()} <= codes
-    assert raw.count() > 0
+    assert {r.predicted_type for r in out} <= codes
+    raw = spark.read.parquet(f"{tables_dir}/brewery_raw.parquet")
+    assert {r.snapshot_date for r in out} == {r[0] for r in raw.where("brewery_type is null").select("snapshot_date").distinct().collect()}

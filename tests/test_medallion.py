@@ -139,3 +139,21 @@ def test_save_mode_error_keeps_first_write(spark):
     with pytest.raises(AnalysisException):
         write_parquet(df.limit(1), path, mode="error")
     assert spark.read.parquet(path).count() == 2
+
+
+def test_late_attempts_are_landed_once_whatever_the_stop(spark):
+    """Half the log, stops before and after recording, then all of it: every attempt is stored once."""
+    body = json.dumps([{"id": "a", "name": "", "city": None, "street": "half \ud83d pair"}])  # made-up, with a broken escape
+    pages = _pages(spark, [(n, n, "u", 1, 20, 200, body, None) for n in range(20)])
+    lake = Lake(new_path(spark, "late"))
+
+    def stop(batch):
+        raise RuntimeError("stopped on purpose")
+
+    for log, hooks in ((pages.where("attempt_id < 10"), {"on_land": stop}), (pages.where("attempt_id < 10"), {"on_batch": stop})):
+        with pytest.raises(RuntimeError, match="on purpose"):
+            medallion.ingest_bronze_resumable(spark, log, lake, **hooks)
+    medallion.ingest_bronze_resumable(spark, pages.where("attempt_id < 10"), lake)
+    stored = medallion.ingest_bronze_resumable(spark, pages.union(pages), lake).collect()
+    assert sorted(r["attempt_id"] for r in stored) == list(range(20))
+    assert {(r["name"], r["city"], r["street"]) for r in stored} == {("", None, "half \ufffd pair")}
