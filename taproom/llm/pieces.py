@@ -26,7 +26,7 @@ from taproom.llm.words import Texts
 _SPACE = "▁"  # how piece files write a space
 _WORD = re.compile(" *[^ ]+| +")
 #: Words remembered by a worker process, and the longest that is worth remembering.
-REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 400_000, 40
 
 
 class PieceModel(NamedTuple):
@@ -158,7 +158,7 @@ def decode_texts(docs: DataFrame, model: PieceModel, pieces: str = "pieces", tex
 
     def decode(batches):
         values = np.array([*model.pieces, b""], object)
-        for batch in batches:
+        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, len(whole), 512)):
             out = []
             for ids in batch.column(len(kept)):
                 if not ids.is_valid:
