@@ -4,8 +4,6 @@ processed, and returns the current result as a batch DataFrame."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,41 +66,66 @@ def run_status_windows(spark: SparkSession, pages: DataFrame, checkpoint: str, o
 # -------------------------------------------------------- per-snapshot gold
 
 _GOLD_KEYS = ["snapshot_date", *LOCATION_KEYS]
-_GOLD_OUT = T.StructType([T.StructField("snapshot_date", T.DateType())]
-                         + [T.StructField(k, T.StringType()) for k in LOCATION_KEYS]
-                         + [T.StructField("count_breweries", T.LongType()), T.StructField("final", T.BooleanType())])
-_GOLD_STATE = T.StructType([T.StructField("count", T.LongType())])
-
-
-def _count_group(key, batches, state):
-    if state.hasTimedOut:
-        (count,) = state.get
-        state.remove()
-        yield pd.DataFrame([(*key, count, True)], columns=_GOLD_OUT.fieldNames())
-        return
-    count = state.get[0] if state.exists else 0
-    for pdf in batches:
-        count += len(pdf)
-    state.update((count,))
-    close = dt.datetime.combine(key[0], dt.time(), dt.timezone.utc) + dt.timedelta(days=8)
-    state.setTimeoutTimestamp(int(close.timestamp() * 1000))
-    yield pd.DataFrame([(*key, count, False)], columns=_GOLD_OUT.fieldNames())
+_GOLD_PARTS = ", ".join(f"{k} string" for k in LOCATION_KEYS) + ", count_breweries bigint, snapshot_date date, batch_id int"
+_GOLD_STATE = "snapshot_date date, since int, landed_us bigint, final boolean, batch_id int"
 
 
-def snapshot_gold_counts(rows: DataFrame) -> DataFrame:
-    """Counts per snapshot_date and location group; a snapshot's state is
-    finalized and dropped once landed_at passes snapshot_date + 8 days."""
-    keyed = rows.withWatermark("landed_at", "0 seconds").select(
-        "snapshot_date", *[blank_to_null(k).alias(k) for k in LOCATION_KEYS], "landed_at")
-    return keyed.groupBy(*_GOLD_KEYS).applyInPandasWithState(
-        _count_group, _GOLD_OUT, _GOLD_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+def add_snapshot_counts(out: str, open_days: int = 8):
+    """foreachBatch step that keeps counts per snapshot_date and location group.
+
+    A batch's counts are stored under its own number, so a replayed batch
+    replaces them. A small table with one row per snapshot says from which batch
+    on its parts count. Once landed_at has passed snapshot_date by ``open_days``,
+    the parts of a snapshot are summed into one final part that stands for all
+    earlier ones. A row that lands later still is added to it in the same way.
+    """
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = materialize(batch.groupBy("snapshot_date", *[blank_to_null(k).alias(k) for k in LOCATION_KEYS]).agg(
+            F.count(F.lit(1)).alias("count_breweries"), F.max(F.unix_micros("landed_at")).alias("landed_us")))
+        state = new.groupBy("snapshot_date").agg(
+            F.lit(batch_id).alias("since"), F.max("landed_us").alias("landed_us"), F.lit(False).alias("final"))
+        before = _latest_version(spark, f"{out}/snapshots", _GOLD_STATE, batch_id)
+        if before is not None:
+            state = state.unionByName(before.drop("batch_id")).groupBy("snapshot_date").agg(
+                F.min("since").alias("since"), F.max("landed_us").alias("landed_us"), F.bool_and("final").alias("final"))
+        state = materialize(state)
+
+        latest = state.select(F.max("landed_us")).first()[0]
+        closes = (F.unix_date("snapshot_date").cast("long") + open_days) * DAY_US
+        due = [r[0] for r in state.where(~F.col("final") & (closes < F.lit(latest))).select("snapshot_date").collect()]
+        is_due = F.coalesce(F.col("snapshot_date").isin(due), F.lit(False))
+        parts = new.drop("landed_us")
+        if due and before is not None:
+            earlier = _counting_parts(spark, out, before).where(is_due)
+            parts = parts.unionByName(earlier).groupBy(*_GOLD_KEYS).agg(F.sum("count_breweries").alias("count_breweries"))
+        _write_version(parts.hint("rebalance", "snapshot_date"), f"{out}/counts", batch_id, "snapshot_date")
+        state = state.withColumn("since", F.when(is_due, F.lit(batch_id)).otherwise(F.col("since")))
+        _write_version(state.withColumn("final", F.col("final") | is_due).coalesce(1), f"{out}/snapshots", batch_id)
+
+    return step
+
+
+def _counting_parts(spark: SparkSession, out: str, state: DataFrame) -> DataFrame:
+    """The stored counts that make up the result at one version of the snapshots table."""
+    parts = spark.read.schema(_GOLD_PARTS).parquet(f"{out}/counts").alias("p")
+    s = state.alias("s")
+    counts = F.col("p.snapshot_date").eqNullSafe(F.col("s.snapshot_date")) & F.col("p.batch_id").between(
+        F.col("s.since"), F.col("s.batch_id"))
+    return parts.join(s, counts, "left_semi").select(*_GOLD_KEYS, "count_breweries")
 
 
 def run_snapshot_gold_counts(spark: SparkSession, rows: DataFrame, checkpoint: str, out: str) -> DataFrame:
-    q = (snapshot_gold_counts(rows).writeStream.outputMode("update").foreachBatch(log_batch(out))
+    """Add the rows that have landed to the counts stored in ``out``; returns the
+    counts of all snapshots. Rows may land in any order and at any time."""
+    q = (rows.writeStream.foreachBatch(add_snapshot_counts(out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(q)
-    return current_rows(spark, out, _GOLD_KEYS).drop("final")
+    state = _latest_version(spark, f"{out}/snapshots", _GOLD_STATE)
+    if state is None:
+        return spark.createDataFrame([], _GOLD_PARTS).select(*_GOLD_KEYS, "count_breweries")
+    return _counting_parts(spark, out, state).groupBy(*_GOLD_KEYS).agg(F.sum("count_breweries").alias("count_breweries"))
 
 
 # ------------------------------------------------------------ failure alerts
@@ -197,8 +220,9 @@ def land_settled_attempts(staging: str, open_attempts: str, settled: str, bronze
          .partitionBy("request_day", "batch_id").parquet(staging))
 
         touched = new.groupBy("attempt_id").agg(F.min("request_day").alias("first_day"))
-        before = _latest_version(spark, open_attempts, batch_id)
+        before = _latest_version(spark, open_attempts, OPEN_SCHEMA, batch_id)
         if before is not None:
+            before = before.drop("batch_id")
             touched = touched.join(before.withColumnRenamed("first_day", "_prev"), "attempt_id", "left").select(
                 "attempt_id", F.least("first_day", F.coalesce("_prev", "first_day")).alias("first_day"))
         touched = materialize(touched)
@@ -231,15 +255,22 @@ def land_settled_attempts(staging: str, open_attempts: str, settled: str, bronze
     return step
 
 
-def _latest_version(spark: SparkSession, path: str, batch_id: int):
-    """The newest version of a per-batch table written before ``batch_id``."""
+def _latest_version(spark: SparkSession, path: str, schema: str, before: int | None = None):
+    """The newest version of a per-batch table, or the newest one written before
+    batch ``before``; None if there is none."""
     if not _exists(spark, path):
         return None
-    versions = spark.read.schema(OPEN_SCHEMA).parquet(path).where(F.col("batch_id") < batch_id)
+    versions = spark.read.schema(schema).parquet(path)
+    if before is not None:
+        versions = versions.where(F.col("batch_id") < before)
     last = versions.select(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return versions.where(F.col("batch_id") == last).drop("batch_id")
+    return None if last is None else versions.where(F.col("batch_id") == last)
+
+
+def _write_version(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
+    """Store a batch's rows under its number, in place of those of an earlier try."""
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").parquet(path))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -63,3 +63,37 @@ def test_stream_restart_does_not_double_count(spark, data_root):
     assert _set(got) == _set(history.gold_daily_counts(spark, tables_dir))
     # Running again with no new input leaves the result unchanged.
     assert _set(run()) == _set(got)
+
+
+def test_counts_take_rows_in_any_order(spark):
+    root = new_path(spark, "stream-late")
+    schema = ("snapshot_date date, landed_at timestamp, brewery_type string, country string, "
+              "state_province string, city string")
+    # Batches of made-up rows: (snapshot_date, landed_at, city).
+    batches = [
+        [("2024-01-01", "2024-01-01 10:00:00", "Bonn"), ("2024-01-01", "2024-01-01 09:00:00", "")],
+        [("2024-01-01", "2024-01-01 08:00:00", "Bonn"), (None, None, "Bonn")],
+        [("2024-01-12", "2024-01-12 06:00:00", "Bonn")],  # closes 2024-01-01
+        [("2024-01-01", "2024-01-10 06:00:00", "Bonn"), ("2024-01-12", "2024-01-12 05:00:00", "Bonn")],  # nine days late
+        [("2024-01-12", "2024-02-01 06:00:00", None)],
+    ]
+    want = {}
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "d string, t string, city string").selectExpr(
+            "cast(d as date) snapshot_date", "cast(t as timestamp) landed_at", "'micro' brewery_type",
+            "'Germany' country", "cast(null as string) state_province", "city")
+        df.coalesce(1).write.parquet(f"{root}/landing/{i:04d}")
+        for day, _, city in rows:
+            want[day, city or None] = want.get((day, city or None), 0) + 1
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing/*")
+        got = jobs.run_snapshot_gold_counts(spark, stream, f"{root}/checkpoint", f"{root}/out").collect()
+        assert {(r.snapshot_date and str(r.snapshot_date), r.city): r.count_breweries for r in got} == want
+        assert len(got) == len(want)
+    # The last batch replayed changes nothing, and each closed snapshot has one final part.
+    jobs.add_snapshot_counts(f"{root}/out")(df, len(batches) - 1)
+    state = jobs._latest_version(spark, f"{root}/out/snapshots", jobs._GOLD_STATE)
+    again = {(r.snapshot_date and str(r.snapshot_date), r.city): r.count_breweries
+             for r in jobs._counting_parts(spark, f"{root}/out", state).collect()}
+    assert again == want | {(None, "Bonn"): 1}
+    assert {str(r.snapshot_date): r.final for r in state.collect()} == {
+        "2024-01-01": True, "2024-01-12": True, "None": False}
