@@ -97,8 +97,8 @@ def value_text(v):
     return _whole(str.__str__(v) if isinstance(v, str) else _compact(v))
 
 
-def parse_body(body, decoder: json.JSONDecoder | None = None):
-    """(problem, n_elements, elements, kinds) for one body."""
+def parse_body(body, decoder: json.JSONDecoder | None = None, fields=PARSED_BODY.names):
+    """(problem, n_elements, elements, kinds) for one body; elements and kinds only if ``fields`` names them."""
     decoder = decoder or number_preserving_decoder()
     if body is None or body.strip() == "":
         return EMPTY, None, None, None
@@ -110,19 +110,21 @@ def parse_body(body, decoder: json.JSONDecoder | None = None):
         return NOT_ARRAY, None, None, None
     if not all(isinstance(e, dict) for e in value):
         return NON_OBJECT_ELEMENT, len(value), None, None
-    elements = [{_whole(k): value_text(v) for k, v in e.items()} for e in value]
-    kinds = [{_whole(k): _kind(v) for k, v in e.items()} for e in value]
+    elements = [{_whole(k): value_text(v) for k, v in e.items()} for e in value] if "elements" in fields else None
+    kinds = [{_whole(k): _kind(v) for k, v in e.items()} for e in value] if "kinds" in fields else None
     return None, len(value), elements, kinds
 
 
-@F.pandas_udf(PARSED_BODY)
-def _parse_bodies(bodies: pd.Series) -> pd.DataFrame:
-    decoder = number_preserving_decoder()
-    rows = [parse_body(b, decoder) for b in bodies]
-    return pd.DataFrame(rows, columns=["problem", "n_elements", "elements", "kinds"])
+def parsed_body(body, *fields: str) -> Column:
+    """Struct column of the given fields (all if none is given): problem (null when
+    the body is an array of objects), n_elements (array length when the top level
+    is an array), elements and kinds. Only these are built and sent back to Spark."""
+    wanted = list(fields or PARSED_BODY.names)
 
+    @F.pandas_udf(T.StructType([PARSED_BODY[f] for f in wanted]))
+    def parse_bodies(bodies: pd.Series) -> pd.DataFrame:
+        decoder = number_preserving_decoder()
+        rows = [parse_body(b, decoder, wanted) for b in bodies]
+        return pd.DataFrame(rows, columns=PARSED_BODY.names)[wanted]
 
-def parsed_body(body) -> Column:
-    """Struct column: problem (null when the body is an array of objects),
-    n_elements (array length when the top level is an array), elements and kinds."""
-    return _parse_bodies(F.col(body) if isinstance(body, str) else body)
+    return parse_bodies(F.col(body) if isinstance(body, str) else body)

@@ -23,15 +23,12 @@ def distinct_requests(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["request_id"]) if "request_id" in pages.columns else pages
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add problem, n_elements, elements and kinds from one parse of each body."""
-    return pages.withColumn("_p", parsed_body("body")).select(
-        *pages.columns,
-        F.col("_p.problem").alias("problem"),
-        F.col("_p.n_elements").alias("n_elements"),
-        F.col("_p.elements").alias("elements"),
-        F.col("_p.kinds").alias("kinds"),
-    )
+def parse_pages(pages: DataFrame, *found: str, keep_body: bool = False) -> DataFrame:
+    """Put what one parse of each body finds in place of the body: problem,
+    n_elements and elements, or the given ones of these and kinds."""
+    found = found or ("problem", "n_elements", "elements")
+    kept = [c for c in pages.columns if keep_body or c != "body"]
+    return pages.withColumn("_p", parsed_body("body", *found)).select(*kept, *[F.col(f"_p.{f}").alias(f) for f in found])
 
 
 def _page_fault():

@@ -26,15 +26,19 @@ def filter_http_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    pages = tables.api_pages(spark, tables_dir)
-    return att.parse_pages(pages.select(*cols, "body") if cols else pages)
+    return att.parse_pages(tables.api_pages(spark, tables_dir).select(*cols, "body"))
+
+
+def _checked(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """Like _parsed, but without the records: only each body's problem and array length."""
+    return att.parse_pages(tables.api_pages(spark, tables_dir).select(*cols, "body"), "problem", "n_elements")
 
 
 def body_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status-200 responses whose body is not a JSON array of objects, stored
     with their bodies apart from bronze, and listed with the kind of problem."""
-    pages = tables.api_pages(spark, tables_dir).where(F.col("status") == 200)
-    bad = att.parse_pages(pages).where(F.col("problem").isNotNull()).select(
+    pages = tables.api_pages(spark, tables_dir, status=200)
+    bad = att.parse_pages(pages, "problem", keep_body=True).where(F.col("problem").isNotNull()).select(
         "request_id", "attempt_id", "url", "problem",
         F.coalesce(F.length("body"), F.lit(0)).cast("int").alias("body_chars"), "body",
     )
@@ -56,7 +60,7 @@ def json_records_to_rows(spark: SparkSession, tables_dir: str, declared=FEED_FIE
     The key set is discovered from the stored parse (a distinct over key
     names, bounded by the schema width), then projected out of the field maps.
     """
-    pages = tables.api_pages(spark, tables_dir).where(F.col("status") == 200)
+    pages = tables.api_pages(spark, tables_dir, status=200)
     ok = att.parse_pages(pages.select("request_id", "body")).where(F.col("problem").isNull())
     records = materialize(att.page_records(ok, "request_id"))
     found = {r[0] for r in records.select(F.explode(F.map_keys("fields"))).distinct().collect()}
@@ -67,8 +71,8 @@ def json_records_to_rows(spark: SparkSession, tables_dir: str, declared=FEED_FIE
 def json_field_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per top-level key: elements holding it, elements where it is null, and
     the JSON types it takes."""
-    pages = tables.api_pages(spark, tables_dir).where(F.col("status") == 200)
-    ok = att.parse_pages(pages.select("request_id", "body")).where(F.col("problem").isNull())
+    pages = tables.api_pages(spark, tables_dir, status=200)
+    ok = att.parse_pages(pages.select("request_id", "body"), "problem", "kinds").where(F.col("problem").isNull())
     kinds = ok.select(F.explode("kinds").alias("k")).select(F.explode("k").alias("field", "kind"))
     per_kind = kinds.groupBy("field", "kind").agg(F.count(F.lit(1)).alias("n"))
     return per_kind.groupBy("field").agg(
@@ -81,7 +85,7 @@ def json_field_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and field: first and last run day seen, days seen, and the
     feed's days with any qualifying body."""
-    pages = tables.api_pages(spark, tables_dir).where(F.col("status") == 200)
+    pages = tables.api_pages(spark, tables_dir, status=200)
     ok = att.parse_pages(pages.select("attempt_id", "body")).where(F.col("problem").isNull())
     runs = tables.task_runs(spark, tables_dir).select("attempt_id", "dag_id", "logical_date")
     bodies = ok.select(
@@ -101,7 +105,7 @@ def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ("request_id", "attempt_id", "page", "per_page", "status", "error", "elapsed_ms")
-    return att.attempt_outcomes(_parsed(spark, tables_dir, *cols))
+    return att.attempt_outcomes(_checked(spark, tables_dir, *cols))
 
 
 def cross_page_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +123,7 @@ def cross_page_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paging_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each fetch walked pages 1..max without gaps, with full pages
     before a final short page."""
-    parsed = _parsed(spark, tables_dir, "request_id", "attempt_id", "page", "per_page", "status")
+    parsed = _checked(spark, tables_dir, "request_id", "attempt_id", "page", "per_page", "status")
     is_array = F.coalesce(F.col("status") == 200, F.lit(False)) & F.col("n_elements").isNotNull()
     per_page = parsed.groupBy("attempt_id", "page").agg(
         F.bool_and(is_array & (F.col("n_elements") == F.col("per_page"))).alias("full"),
@@ -152,7 +156,7 @@ def paging_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_attempt_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per fetch attempt: run, requests, records, time spent, outcome."""
     cols = ("request_id", "attempt_id", "page", "per_page", "status", "error", "elapsed_ms")
-    parsed = _parsed(spark, tables_dir, *cols)
+    parsed = _checked(spark, tables_dir, *cols)
     is_array_200 = (F.col("status") == 200) & F.col("n_elements").isNotNull()
     fault = att._page_fault()
     per_attempt = parsed.groupBy("attempt_id").agg(
@@ -187,7 +191,7 @@ def feed_volume_check(spark: SparkSession, tables_dir: str, tolerance: float = 0
     """Feed days whose landed record count moved by more than ``tolerance``
     against the feed's previous landed day."""
     cols = ("request_id", "attempt_id", "page", "per_page", "status", "error")
-    parsed = _parsed(spark, tables_dir, *cols)
+    parsed = _checked(spark, tables_dir, *cols)
     fault = att._page_fault()
     per_attempt = parsed.groupBy("attempt_id").agg(
         F.max(F.col("status") == 204).alias("_skip"), F.max(fault.isNotNull()).alias("_fault"),

@@ -23,9 +23,13 @@ def brewery_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "brewery_raw")
 
 
-def api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logged API responses, one row per request; log copies share a request_id."""
-    return read_table(spark, tables_dir, "api_pages").dropDuplicates(["request_id"])
+def api_pages(spark: SparkSession, tables_dir: str, status: int | None = None) -> DataFrame:
+    """Logged API responses, one row per request, of all or one status. Log copies
+    share a request_id and are alike, so the status is tested before they meet."""
+    pages = read_table(spark, tables_dir, "api_pages")
+    if status is not None:
+        pages = pages.where(pages["status"] == status)
+    return pages.dropDuplicates(["request_id"])
 
 
 def task_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
