@@ -1,4 +1,9 @@
-"""Compact a partitioned Parquet tree: few large files per partition directory."""
+"""Compact a partitioned Parquet tree: few large files per partition directory.
+
+A compacted table lives in numbered folders under one root. A version counts once
+its write is complete, which Spark marks with one ``_SUCCESS`` file at the end.
+Readers take the newest complete version and so always find a full table, also
+while the next one is written and on object stores, which can't rename folders."""
 
 from __future__ import annotations
 
@@ -39,15 +44,31 @@ def compact_tree(spark: SparkSession, source: str, target: str, schema: T.Struct
     (out.write.mode("errorifexists").option("compression", "snappy").partitionBy(*keys).parquet(target))
 
 
-def swap_in(spark: SparkSession, live: str, compacted: str, retired: str) -> None:
-    """Move the live tree aside to ``retired`` and the compacted tree into its
-    place (two renames; the retired tree is kept, nothing is deleted)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    live_p, new_p, old_p = (jvm.org.apache.hadoop.fs.Path(p) for p in (live, compacted, retired))
-    fs = live_p.getFileSystem(conf)
-    if not fs.rename(live_p, old_p):
-        raise RuntimeError(f"could not move {live} aside")
-    if not fs.rename(new_p, live_p):
-        fs.rename(old_p, live_p)
-        raise RuntimeError(f"could not move {compacted} into place; {live} restored")
+def _versions(spark: SparkSession, root: str, inside: str = "") -> list[str]:
+    """The version folders under ``root``, oldest first; only those that hold ``inside`` if it is given."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/v*{inside}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    paths = [f.getPath() for f in found]
+    return sorted(str((p.getParent() if inside else p).getName()) for p in paths)
+
+
+def newest_version(spark: SparkSession, root: str) -> str:
+    """The folder of the newest complete version of the table at ``root``."""
+    complete = _versions(spark, root, "/_SUCCESS")
+    if not complete:
+        raise FileNotFoundError(f"{root} has no complete version")
+    return f"{root}/{complete[-1]}"
+
+
+def next_version(spark: SparkSession, root: str) -> str:
+    """The folder to write the next version to; unfinished ones are never written again."""
+    begun = _versions(spark, root)
+    return f"{root}/v{int(begun[-1][1:]) + 1 if begun else 1:010d}"
+
+
+def compact_newest(spark: SparkSession, root: str, schema: T.StructType, partition_by: Sequence[str],
+                   target_bytes: int = DEFAULT_TARGET_BYTES) -> str:
+    """Write the newest version of a table anew in large files, as its next version;
+    returns that folder. Older versions stay for readers that have begun."""
+    compact_tree(spark, newest_version(spark, root), target := next_version(spark, root), schema, partition_by, target_bytes)
+    return target
