@@ -73,7 +73,7 @@ def top_cities_by_type(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
         (F.coalesce(F.sum("_groups").over(larger), F.lit(0)) + 1).cast("int").alias("rank"),
     ).where(F.col("rank") <= k)
     # At most k count values per type survive, so the ranked side is small.
-    return counts.join(F.broadcast(ranked), ["brewery_type", "n_rows"]).select(
+    return counts.join(ranked, ["brewery_type", "n_rows"]).select(
         *LOCATION_KEYS, "n_rows", "rank")
 
 

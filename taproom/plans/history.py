@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from taproom.functions.text import blank_to_null
 from taproom.operators.aggregate import count_by_keys
+from taproom.operators.compaction import newest_version, next_version
 from taproom.operators.snapshots import (
     ATTRIBUTE_FIELDS, both_roles, consecutive_pairs, dedup_snapshots, snapshot_dates, two_latest_dates,
     with_dates,
@@ -87,40 +88,40 @@ def brewery_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def merge_snapshot(current: DataFrame | None, snapshot: DataFrame) -> DataFrame:
-    """Upsert one snapshot's records (one per id) into the current directory.
+def merge_snapshot(current: DataFrame | None, snapshots: DataFrame) -> DataFrame:
+    """Upsert the records of one or more snapshots (one per id and snapshot) into the current directory.
 
-    Ids missing from the snapshot are kept. The attributes come from the
+    Ids missing from the snapshots are kept. The attributes come from the
     newest snapshot that holds the id, so applying a snapshot twice, or out
     of order, gives the same table.
     """
-    s = snapshot.select("id", F.struct(*ATTRIBUTE_FIELDS).alias("s_attrs"), F.col("snapshot_date").alias("s_date"))
-    if current is None:
-        return s.select("id", *[F.col(f"s_attrs.{f}").alias(f) for f in ATTRIBUTE_FIELDS],
-                        F.col("s_date").alias("first_seen"), F.col("s_date").alias("last_seen"))
-    c = current.select("id", F.struct(*ATTRIBUTE_FIELDS).alias("c_attrs"), "first_seen", "last_seen")
-    j = c.join(s, "id", "full_outer")
-    take_new = F.col("c_attrs").isNull() | (F.col("s_date").isNotNull() & (F.col("s_date") >= F.col("last_seen")))
-    attrs = F.when(take_new, F.col("s_attrs")).otherwise(F.col("c_attrs"))
-    return j.select(
-        "id", *[attrs[f].alias(f) for f in ATTRIBUTE_FIELDS],
-        F.least("first_seen", "s_date").alias("first_seen"),
-        F.greatest("last_seen", "s_date").alias("last_seen"),
-    )
+    attrs = F.struct(*ATTRIBUTE_FIELDS).alias("attrs")
+    day = F.col("snapshot_date")
+    rows = snapshots.select("id", attrs, day.alias("first_seen"), day.alias("last_seen"), F.lit(True).alias("is_new"))
+    if current is not None:
+        rows = rows.unionByName(current.select("id", attrs, "first_seen", "last_seen", F.lit(False).alias("is_new")))
+    merged = rows.groupBy("id").agg(
+        F.max_by("attrs", F.struct("last_seen", "is_new")).alias("attrs"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    return merged.select("id", *[F.col("attrs")[f].alias(f) for f in ATTRIBUTE_FIELDS], "first_seen", "last_seen")
+
+
+def update_directory(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
+    """Merge snapshots into the directory stored at ``root``, which is begun if there
+    is none; returns it as stored. Each update is a new version, so readers always
+    find a full table and a stopped update leaves the one before."""
+    try:
+        current = spark.read.parquet(newest_version(spark, root))
+    except FileNotFoundError:
+        current = None
+    write_parquet(merge_snapshot(current, dedup_snapshots(snapshots)), next_version(spark, root))
+    return spark.read.parquet(newest_version(spark, root))
 
 
 def current_directory_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every snapshot in date order as an upsert into a stored directory."""
+    """All snapshots merged into a stored directory, with whether the latest one lists each id."""
     raw = tables.brewery_raw(spark, tables_dir)
-    store = new_path(spark, "current-directory")
-    dedup = materialize(dedup_snapshots(raw))
-    order = [r[0] for r in raw.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-    current, latest_path = None, None
-    for i, day in enumerate(order):
-        merged = merge_snapshot(current, dedup.where(F.col("snapshot_date") == F.lit(day)))
-        latest_path = f"{store}/version={i:06d}"
-        write_parquet(merged, latest_path)
-        current = spark.read.parquet(latest_path)
+    current = update_directory(spark, raw, new_path(spark, "current-directory"))
     last = raw.select(F.max("snapshot_date")).scalar()
     return current.select(
         "id", *ATTRIBUTE_FIELDS, "first_seen", "last_seen",

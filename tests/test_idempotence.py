@@ -33,6 +33,17 @@ def test_merging_a_snapshot_twice_changes_nothing(spark, data_root):
     assert _set(once) == _set(swapped)
 
 
+def test_a_stored_directory_is_continued(spark, data_root):
+    raw = tables.brewery_raw(spark, os.path.join(data_root, "sf0.001"))
+    _, latest = two_latest_dates(raw)
+    is_latest = F.col("snapshot_date") == F.lit(latest)
+    root = new_path(spark, "directory")
+    history.update_directory(spark, raw.where(~is_latest), root)
+    continued = _set(history.update_directory(spark, raw.where(is_latest), root))
+    assert continued == _set(history.update_directory(spark, raw, new_path(spark, "directory")))
+    assert continued == _set(history.update_directory(spark, raw.where(is_latest), root))
+
+
 def test_gold_update_is_applied_once(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     gold = history.incremental_gold_update(spark, tables_dir)
