@@ -10,6 +10,7 @@ from taproom.functions.text import is_blank, is_padded, normalize_key, trim_ws
 from taproom.operators.aggregate import count_by_keys
 from taproom.operators.columns import drop_columns
 from taproom.operators.snapshots import latest_snapshot
+from taproom.sinks.files import write_parquet
 from taproom.sources import tables
 from taproom.sources.tables import DIRECTORY_FIELDS, LOCATION_KEYS
 from taproom.workdirs import new_path
@@ -84,26 +85,29 @@ def record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 FIXABLE, MISSING, UNKNOWN = "fixable", "missing", "unknown"
 
 
-def type_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split rows by whether brewery_type is a known code; quarantine the rest
-    with a reason and, where trimming and lower-casing finds a code, the fix."""
-    raw = tables.brewery_raw(spark, tables_dir)
+def split_by_type(rows: DataFrame, known: DataFrame, valid: str, quarantine: str) -> None:
+    """Write rows whose brewery_type is a known code to the table at ``valid``, and the
+    others to the one at ``quarantine`` with a reason and, where trimming and
+    lower-casing finds a code, the fix. Both tables are replaced."""
     t = F.col("brewery_type")
-    joined = raw.join(_type_lookup(spark, tables_dir), F.lower(trim_ws(t)) == F.col("_code"), "left")
+    joined = rows.join(known, F.lower(trim_ws(t)) == F.col("_code"), "left")
     reason = (
         F.when(t == F.col("_code"), F.lit(None).cast("string"))
         .when(F.col("_code").isNotNull(), F.lit(FIXABLE))
         .when(t.isNull() | (t == ""), F.lit(MISSING))
         .otherwise(F.lit(UNKNOWN))
     )
-    out = joined.withColumn("reason", reason).withColumn(
-        "fixed_type", F.when(F.col("reason") == FIXABLE, F.col("_code"))
-    ).drop("_code")
+    judged = joined.withColumn("reason", reason).withColumn(
+        "fixed_type", F.when(F.col("reason") == FIXABLE, F.col("_code")))
+    write_parquet(judged.where(F.col("reason").isNull()).select(*rows.columns), valid)
+    write_parquet(judged.where(F.col("reason").isNotNull()).drop("_code"), quarantine)
+
+
+def type_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantined rows after all bronze rows are split by whether their type is a known code."""
     root = new_path(spark, "type-validation")
-    split = out.withColumn("quarantined", F.col("reason").isNotNull())
-    (split.write.mode("overwrite").option("compression", "snappy").partitionBy("quarantined").parquet(root))
-    stored = spark.read.schema(split.schema).parquet(root)
-    return stored.where(F.col("quarantined")).select(*raw.columns, "reason", "fixed_type")
+    split_by_type(tables.brewery_raw(spark, tables_dir), _type_lookup(spark, tables_dir), f"{root}/valid", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def state_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
