@@ -4,9 +4,9 @@ A gram is the shortest run of lines from some line on that holds `GRAM_WORDS`
 words (or, to reach the last lines of a passage, up to some line). Among the grams inside each run of lines with `RUN_WORDS` words the one
 with the smallest hash is kept as a fingerprint (winnowing), so two texts that
 share a run of that length share a fingerprint in it. Spark joins fingerprints
-and extends each match to the grams before and after it, up to the next
-fingerprint on either side. Of each repeated gram the first occurrence stays;
-the lines of later ones go.
+and extends each match to all grams that a run of `RUN_WORDS` words can hold
+together with it. Of each repeated gram the first occurrence stays; the lines of
+later ones go.
 
 Occurrences meet at the first one only, which Spark finds with partial minima in
 the map tasks. A passage that a third of all documents share thus makes one row
@@ -37,8 +37,9 @@ def _spread(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def line_grams(texts: Texts) -> tuple[np.ndarray, ...]:
-    """Grams of all texts: text, place, first line, line after the last, hash, and whether it is a fingerprint.
+    """Grams of all texts: text, first line, line after the last, hash; then the fingerprints among them, and which of these each gram is tied to (from, to).
 
+    A gram is tied to every fingerprint that can share a run of `RUN_WORDS` words with it.
     Lines are numbered from 0 in their text, blank ones included, but blank lines don't count in hashes.
     """
     lines = find_words(texts, LINE)
@@ -71,7 +72,14 @@ def line_grams(texts: Texts) -> tuple[np.ndarray, ...]:
         place, own = _spread(whole, np.searchsorted(end[:n_forward], run[whole], "right"))
         least = np.minimum.reduceat(grams[place], np.flatnonzero(np.diff(own, prepend=-1)))
         picked[place[grams[place] == least[own]]] = True
-    return text[first], first, number[first], number[end - 1] + 1, grams, picked
+    picked = np.flatnonzero(picked)
+    # The shortest runs around a gram reach from `low`, if they end with it, to `high`, if they start with it.
+    low = np.searchsorted(before, before[end] - RUN_WORDS, "right") - 1
+    low = np.minimum(first, np.maximum(low, np.searchsorted(text, text[first])))
+    high = np.searchsorted(before, before[first] + RUN_WORDS)
+    high = np.maximum(end, np.minimum(high, np.searchsorted(text, text[first], "right")))
+    tied = np.searchsorted(first[picked], low), np.searchsorted(end[picked], high, "right")
+    return text[first], number[first], number[end - 1] + 1, grams, picked, *tied
 
 
 def find_starts(texts: Texts) -> np.ndarray:
@@ -82,19 +90,12 @@ def find_starts(texts: Texts) -> np.ndarray:
 
 
 def _anchored(texts: Texts, only_picked: bool) -> tuple[np.ndarray, ...]:
-    """Each gram with the fingerprints around it in its text, or only fingerprints with themselves."""
-    text, place, first, end, grams, picked = line_grams(texts)
-    at = np.flatnonzero(picked)
-    anchor, gram = at, at
+    """Each gram with the fingerprints it is tied to, or only fingerprints with themselves."""
+    text, first, end, grams, picked, tied_from, tied_to = line_grams(texts)
+    anchor, gram = picked, picked
     if not only_picked:
-        after = np.searchsorted(place[at], place, "right")
-        anchors, members = [], []
-        for near in (after - 2, after - 1, after):
-            fits = np.flatnonzero((near >= 0) & (near < len(at)))
-            fits = fits[text[at[near[fits]]] == text[fits]]
-            anchors.append(at[near[fits]])
-            members.append(fits)
-        anchor, gram = np.concatenate(anchors), np.concatenate(members)
+        near, gram = _spread(tied_from, np.maximum(tied_from, tied_to))
+        anchor = picked[near]
     return text[gram], grams[anchor].view(np.int64), grams[gram].view(np.int64), first[gram].astype(np.int32), end[gram].astype(np.int32)
 
 

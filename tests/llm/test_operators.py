@@ -135,6 +135,35 @@ def test_repeated_lines_go_and_first_ones_stay(spark, docs):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def lines_of_repeated_runs(lines, least):
+    """Numbers of the lines in runs of `least` words or more that stand further up too."""
+    gone = set()
+    for i, j in itertools.combinations(range(len(lines)), 2):
+        same = 0
+        while j + same < len(lines) and lines[i + same] == lines[j + same]:
+            same += 1
+        if sum(len(line.split()) for line in lines[j : j + same]) >= least:
+            gone.update(range(j, j + same))
+    return gone
+
+
+def test_passages_of_many_lines_go_whole(spark):
+    # Made-up lines of random words: a passage stands twice in each text, between different neighbours.
+    draw = np.random.default_rng(5)
+    texts = []
+    for i in range(300):
+        size = (3, 5, 10, 17)[i % 4]
+        some = lambda words: [" ".join(f"w{n}" for n in draw.integers(0, 10**9, draw.integers(1, 2 * size))) for _ in range(-(-words // size))]
+        passage = some(80)
+        texts.append([*some(60), *passage, *some(60), *passage, *some(60)])
+    found = by_id(remove_repeated_lines(spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")))
+    for i, lines in enumerate(texts):
+        left = found[i]["text"].split("\n")
+        assert all(left.count(lines[k]) == 1 for k in lines_of_repeated_runs(lines, 50))
+        assert found[i]["n_removed"] <= len(lines_of_repeated_runs(lines, 25))
+        assert list(dict.fromkeys(left)) == list(dict.fromkeys(lines))
+
+
 def test_near_copies_match_all_pairs(docs):
     found = by_id(near_copy_groups(docs, n=3, percent=90))
     sets = {}
