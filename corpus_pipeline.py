@@ -38,7 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove passages that an earlier document has, and documents that had nothing else. Null texts stay."""
+    """Remove lines that an earlier document has, and documents that had nothing else. Null texts stay."""
     cut = remove_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").isNull() | F.col("text").rlike(r"[^ \t-\r]"))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

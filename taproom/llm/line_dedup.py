@@ -1,4 +1,7 @@
-"""Remove runs of lines that an earlier document, or the text itself, already has.
+"""Remove lines that an earlier document has, and runs of lines that the text itself already has.
+
+Each line is compared on its own, however short it is: of a line that several
+documents have, the first occurrence stays. Runs of lines are found by grams.
 
 A gram is the shortest run of lines from some line on that holds `GRAM_WORDS`
 words (or, to reach the last lines of a passage, up to some line). Among the grams inside each run of lines with `RUN_WORDS` words the one
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import IntegerType
 
 from taproom.llm.words import LINE, UNSPACED, Texts, find_words, hash_words, mix, owners, slices
@@ -36,12 +39,8 @@ def _spread(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.arange(len(own)) - np.repeat(np.cumsum(size) - size, size) + first[own], own
 
 
-def line_grams(texts: Texts) -> tuple[np.ndarray, ...]:
-    """Grams of all texts: text, first line, line after the last, hash; then the fingerprints among them, and which of these each gram is tied to (from, to).
-
-    A gram is tied to every fingerprint that can share a run of `RUN_WORDS` words with it.
-    Lines are numbered from 0 in their text, blank ones included, but blank lines don't count in hashes.
-    """
+def filled_lines(texts: Texts) -> tuple[np.ndarray, ...]:
+    """Lines that aren't blank: text, number in the text (blank ones count), hash, and number of words."""
     lines = find_words(texts, LINE)
     filled = np.concatenate([[0], np.cumsum(find_starts(texts))])
     n_words = filled[lines.end] - filled[lines.start]
@@ -49,8 +48,16 @@ def line_grams(texts: Texts) -> tuple[np.ndarray, ...]:
     breaks = np.concatenate([[0], np.cumsum(texts.data == 10)])
     number = breaks[lines.start] - breaks[texts.offsets[text]]
     used = n_words > 0
-    n_words, hashes, text, number = n_words[used], hashes[used], text[used], number[used]
+    return text[used], number[used], hashes[used], n_words[used]
 
+
+def line_grams(texts: Texts) -> tuple[np.ndarray, ...]:
+    """Grams of all texts: text, first line, line after the last, hash; then the fingerprints among them, and which of these each gram is tied to (from, to).
+
+    A gram is tied to every fingerprint that can share a run of `RUN_WORDS` words with it.
+    Lines are numbered from 0 in their text, blank ones included, but blank lines don't count in hashes.
+    """
+    text, number, hashes, n_words = filled_lines(texts)
     before = np.concatenate([[0], np.cumsum(n_words)])
     end = np.searchsorted(before, before[:-1] + GRAM_WORDS)
     first = np.flatnonzero(end <= np.searchsorted(text, text, "right"))
@@ -113,27 +120,57 @@ def _gram_rows(source: DataFrame, only_picked: bool) -> DataFrame:
     return source.mapInArrow(scan, f"doc {kind}, anchor bigint, gram bigint, first int, end int")
 
 
+def _line_rows(source: DataFrame) -> DataFrame:
+    """`source` of (doc, text) as rows of doc, gram, first, end, one for each line that isn't blank."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column(1)):
+                text, number, hashes, _ = filled_lines(texts)
+                docs, number = batch.column(0).take(pa.array(texts.first + text)), number.astype(np.int32)
+                yield pa.RecordBatch.from_arrays([docs, pa.array(hashes.view(np.int64)), pa.array(number), pa.array(number + np.int32(1))], ["doc", "gram", "first", "end"])
+
+    kind = source.schema["doc"].dataType.simpleString()
+    return source.mapInArrow(scan, f"doc {kind}, gram bigint, first int, end int")
+
+
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, written once to the shared folder and read from there."""
+    rows.write.parquet(path := new_path(rows.sparkSession, label))
+    return rows.sparkSession.read.parquet(path)
+
+
+def _later_places(rows: DataFrame, repeated: Column) -> DataFrame:
+    """Places of each gram after its first one, where `repeated` holds for the structs `origin` and `latest`, its first and last place.
+
+    First places are stored, so that Spark sees both sides of the join and can split the places of a frequent gram.
+    """
+    rows = rows.withColumn("place", F.struct("doc", "first"))
+    origin = rows.groupBy("gram").agg(F.min("place").alias("origin"), F.max("place").alias("latest")).where(repeated).drop("latest")
+    return rows.join(_stored(origin, "first-places"), "gram").where("place > origin").select("doc", "first", "end")
+
+
 def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Places whose lines occur earlier: doc (a struct of `key` and a hash of the text), first line, line after the last.
 
-    Earlier means a smaller key, or the same text further up. Places may overlap.
+    These are runs of lines, and single lines that more than one document has. Earlier means a smaller key, or the same text further up. Places may overlap.
     """
     source = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("copy")).alias("doc"), F.col(text).alias("text"))
     shared = _gram_rows(source, True).groupBy("anchor").count().where("count > 1").select("anchor")
     near = _gram_rows(source, False).join(shared, "anchor", "left_semi").drop("anchor")
-    near.write.parquet(path := new_path(docs.sparkSession, "repeated-lines"))
-    near = docs.sparkSession.read.parquet(path).withColumn("place", F.struct("doc", "first"))
-    origin = near.groupBy("gram").agg(F.min("place").alias("origin"), F.max("place").alias("latest")).where("origin < latest").drop("latest")
-    return near.join(origin, "gram").where("place > origin").select("doc", "first", "end")
+    runs = _later_places(_stored(near, "repeated-lines"), F.col("origin") < F.col("latest"))
+    return runs.union(_later_places(_stored(_line_rows(source), "lines"), F.col("origin.doc") < F.col("latest.doc")))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` without the lines that occur earlier, with n_removed, the number of lines taken out.
 
-    Every run of whole lines with 50 words or more that an earlier document or an
-    earlier part of the text has is removed; runs below 25 words never are, and
-    those between may be. Lines must match in every character; blank lines between
-    them don't count, and go with the run around them. The order of documents is
+    Every line that an earlier document has is removed, and so are repeats of a
+    line within a text if other documents have it too. Of lines that only one text
+    has, every run with 50 words or more that stands further up is removed; runs
+    below 25 words never are, and those between may be. Lines must match in every
+    character; blank lines between them don't count, and go with the run around
+    them. The order of documents is
     that of `key`, nulls first. A row that repeats in full, key included, is the
     same document and doesn't count as an earlier one.
 

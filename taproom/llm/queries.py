@@ -77,7 +77,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str, pieces: str | None =
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier one has."""
+    """Every document without the lines that an earlier one has."""
     return remove_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_removed")
 
 

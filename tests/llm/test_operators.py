@@ -135,6 +135,14 @@ def test_repeated_lines_go_and_first_ones_stay(spark, docs):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_of_earlier_documents_go(spark):
+    # Made-up texts; only the second and third share lines with an earlier one.
+    texts = ["menu\nnew here\nla\nla", "own words\nmenu\n\nmenu", "menu", "other words\nMenu", None]
+    found = by_id(remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["text"] for i in range(5)] == [texts[0], "own words\n", "", texts[3], None]
+    assert [found[i]["n_removed"] for i in range(5)] == [0, 2, 1, 0, 0]
+
+
 def lines_of_repeated_runs(lines, least):
     """Numbers of the lines in runs of `least` words or more that stand further up too."""
     gone = set()
