@@ -2,7 +2,9 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers have fixed forms.
 They seed a search for others (bootstrapping): each word with a digit or @ is an
-instance, and its pattern is the two words before it with its own outline. Spark
+instance, and its pattern is the two words before it with its own outline, less
+punctuation outside quotes. Long keys with digits are seeds and secrets wherever
+they stand. Spark
 scores the graph of patterns and instances in rounds. A pattern is as good as the
 instances found in it, and an instance as good as its best pattern. What stands in
 a pattern of high confidence is reported too, though it has no fixed form itself.
@@ -30,6 +32,9 @@ _BYTE = r"0*+(?:[1-9][0-9]?|1[0-9]{2}|2[0-4][0-9]|25[0-5])?"
 _INSTANCE = r"(?<![^ \t\n\r])[^ \t\n\r0-9@]*+[0-9@][^ \t\n\r]*+"
 _SECRET = r"^[^A-Za-z0-9]*+(?=[A-Za-z]*+[0-9])[A-Za-z0-9_-]{32,}+[^A-Za-z0-9]*+$"
 
+#: Punctuation before an opening or after a closing quote, in an outline.
+_UNQUOTED = r"""^[^x"'`]++(?=["'`])|(?<=["'`])[^x"'`]++$"""
+
 ROUNDS = 3
 CONFIDENT = 0.8
 #: Distinct instances that a pattern needs before it is trusted.
@@ -82,7 +87,7 @@ def _instances(text: Column) -> Column:
     def describe(span: Column) -> Column:
         before = F.rtrim(F.translate(F.right(span["gap"], F.lit(80)), "\n\t\r", "   "))
         before = F.when(before != "", F.lower(F.substring_index(before, " ", -2)))
-        outline = F.regexp_replace(span["value"], "[A-Za-z0-9]++", "x")
+        outline = F.regexp_replace(F.regexp_replace(span["value"], "[A-Za-z0-9]++", "x"), _UNQUOTED, "")
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"), F.concat(before, F.lit(" "), F.left(outline, F.lit(40))).alias("pattern"))
 
     return F.when(text.rlike("[0-9@]"), F.transform(find_spans(text, _INSTANCE), describe))
@@ -110,8 +115,8 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Personal data in each text: `fixed`, the spans of fixed forms, and `learned`, those that patterns reveal.
 
     Both are arrays of (kind, start, end) in code points, end not included; `fixed` is
-    ordered by kind as in FORMS and then by place, `learned` has the kind `secret` and
-    never overlaps `fixed`. Null and empty texts have neither. The text is dropped,
+    ordered by kind as in FORMS and then by place, `learned` has the kind `secret`,
+    holds every long key with digits too, and never overlaps `fixed`. Null and empty texts have neither. The text is dropped,
     other columns and all rows stay, except columns that share a new column's name.
     """
     spark, own = docs.sparkSession, F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -120,13 +125,15 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     found.write.parquet(path := new_path(spark, "personal-data"))
     found = spark.read.parquet(path)
 
-    words = found.where(F.size("_instances") > 0).select("_row", "fixed", F.explode("_instances").alias("i")).select("_row", "fixed", "i.*").where("pattern is not null")
+    words = found.where(F.size("_instances") > 0).select("_row", "fixed", F.explode("_instances").alias("i")).select("_row", "fixed", "i.*")
     touched = F.exists("fixed", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
     inside = F.exists("fixed", lambda s: (s["start"] >= F.col("start")) & (s["end"] <= F.col("end")))
-    words = words.select("_row", "start", "end", "value", "pattern", touched.alias("touched"), (inside | F.col("value").rlike(_SECRET)).alias("known"))
-    patterns = confident_patterns(words.where("known or not touched"))
+    secret = F.col("value").rlike(_SECRET)
+    words = words.select("_row", "start", "end", "value", "pattern", touched.alias("touched"), secret.alias("secret"), (inside | secret).alias("known"))
+    patterns = confident_patterns(words.where("pattern is not null and (known or not touched)"))
     edge = lambda form: F.length(F.regexp_extract("value", form, 0))
     span = F.struct(F.lit("secret").alias("kind"), (F.col("start") + edge("^[^A-Za-z0-9]*+")).alias("start"), (F.col("end") - edge("[^A-Za-z0-9]*+$")).alias("end"))
-    learned = words.where("not touched").join(patterns, "pattern").groupBy("_row").agg(F.array_sort(F.collect_list(span)).alias("learned"))
+    revealed = words.where("not touched and not secret and pattern is not null").join(patterns, "pattern", "left_semi")
+    learned = words.where("not touched and secret").unionByName(revealed).groupBy("_row").agg(F.array_sort(F.collect_list(span)).alias("learned"))
     return found.drop("_instances").join(learned, "_row", "left").drop("_row").withColumn(
         "learned", F.coalesce("learned", F.array().cast("array<struct<kind:string,start:int,end:int>>")))

@@ -213,6 +213,16 @@ def test_personal_data_places(spark):
     assert texts[0][secret["start"] : secret["end"]] == f"{10**40:040x}"
 
 
+def test_secrets_are_found_however_rare_their_surroundings(spark):
+    # Made-up keys: alone in their surroundings, at the start of a text, after a number, and a short one that others reveal.
+    key = lambda n: f"{10**39 + n:040x}"
+    texts = [f"only once {key(1)}!!", f"{key(2)} first", f"7 {key(3)}"]
+    texts += [f'my token = "{key(n)}"{end}' for n, end in enumerate(["", "", "", "", "###", "!!"], 4)] + ['my token = "ab12"###']
+    found = by_id(personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    secrets = [[texts[i][s["start"] : s["end"]] for s in found[i]["learned"]] for i in range(len(texts))]
+    assert secrets == [[key(n)] for n in range(1, 10)] + [["ab12"]]
+
+
 def test_scores_match_a_plain_normalised_model(spark):
     learned = ["a b a c a b d", "b a b", "a a c"] * 3 + ["d c", None]
     held = ["a b zz", "zz", "c d a", ""]
