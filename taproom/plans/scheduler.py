@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taproom.plans.catchup import rerun_missed_days
+from taproom.plans.lake import Lake
 from taproom.sources import tables
+from taproom.workdirs import new_path
 
 # The tasks of the daily run, in the order they execute.
 TASK_ORDER = ("fetch_pages", "convert_to_silver", "build_gold")
@@ -21,9 +24,20 @@ def _seconds(ts) -> F.Column:
 
 
 def missed_run_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the missed days of the daily runs, and rerun them and those of the
+    catch-up log's feeds in a lake, with the pages fetched for them since."""
+    runs, later = tables.task_runs(spark, tables_dir), tables.catchup_runs(spark, tables_dir)
+    backfill = F.col("run_type") == "backfill"
+    scheduled = runs.unionByName(later.where(~backfill).drop("run_type"))
+    pages = tables.api_pages(spark, tables_dir).unionByName(tables.catchup_pages(spark, tables_dir))
+    lake = Lake(new_path(spark, "catchup"))
+    rerun_missed_days(spark, missed_days(scheduled), scheduled, later.where(backfill), pages, lake)
+    return missed_days(runs)
+
+
+def missed_days(runs: DataFrame) -> DataFrame:
     """Every feed day (between the feed's first and last scheduled day) whose
-    run never completed, why, and the task to resume from, oldest first."""
-    runs = tables.task_runs(spark, tables_dir)
+    run never completed, why, and the task to resume from."""
     span = runs.groupBy("dag_id").agg(F.min("logical_date").alias("lo"), F.max("logical_date").alias("hi"))
     days = span.select("dag_id", F.explode(F.sequence("lo", "hi")).alias("logical_date"))
     status = runs.groupBy("dag_id", "logical_date").agg(

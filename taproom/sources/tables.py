@@ -37,6 +37,16 @@ def task_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "task_runs").dropDuplicates(["attempt_id"])
 
 
+def catchup_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged API responses of the attempts in catchup_runs, one row per request."""
+    return read_table(spark, tables_dir, "catchup_pages").dropDuplicates(["request_id"])
+
+
+def catchup_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task attempts of further feeds, and fetches made later for past days (run_type backfill)."""
+    return read_table(spark, tables_dir, "catchup_runs").dropDuplicates(["attempt_id"])
+
+
 def type_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The known brewery type codes (a small fixed table)."""
     return read_table(spark, tables_dir, "type_codes")
