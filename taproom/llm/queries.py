@@ -7,15 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from taproom.llm.contamination import benchmark_hits
+from taproom.llm.fill_middle import move_middles, restored_text
 from taproom.llm.id_files import read_ids, write_ids
 from taproom.llm.language import label_languages, learn_languages
 from taproom.llm.language_model import score_texts
 from taproom.llm.licences import licence_notices
 from taproom.llm.line_dedup import remove_repeated_lines
 from taproom.llm.near_copies import near_copy_groups
+from taproom.llm.packing import pack_texts
 from taproom.llm.personal_data import personal_data
 from taproom.llm.pieces import decode_texts, encode_texts, load_pieces
 from taproom.llm.quality import labelled_features, learn_rules, rule_expression, text_statistics
+from taproom.llm.resampling import resample
 from taproom.workdirs import materialize, new_path
 
 
@@ -23,6 +26,12 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _vocabulary(tokenizer: str | None) -> str:
+    """The text of a vocabulary file, by default of the one in the folder that TOKENIZER_DIR names."""
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which benchmark items each document contains, and whether they fill a twentieth of it."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -111,8 +120,33 @@ def token_id_files(spark: SparkSession, tables_dir: str, tokenizer: str | None =
 
     `tokenizer` is a vocabulary file; by default the one in the folder that TOKENIZER_DIR names.
     """
-    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        vocabulary = file.read()
-    write_ids(_table(spark, tables_dir, "documents"), vocabulary, path := new_path(spark, "token-ids"))
+    write_ids(_table(spark, tables_dir, "documents"), _vocabulary(tokenizer), path := new_path(spark, "token-ids"))
     return read_ids(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's pieces stand in training sequences of 1,024 token ids.
+
+    `tokenizer` is a vocabulary file; by default the one in the folder that TOKENIZER_DIR names.
+    """
+    packed = pack_texts(_table(spark, tables_dir, "documents"), _vocabulary(tokenizer))
+    own = lambda p: F.substring(F.col("ids"), 4 * p["offset"] + 1, 4 * p["length"])
+    described = F.transform("pieces", lambda p: F.struct(
+        p["key"].alias("doc_id"), p["piece"].alias("piece"), p["start"].alias("start"), p["length"].cast("long").alias("length"),
+        F.crc32(own(p)).alias("ids_crc32"), F.col("sequence_id"), p["offset"].cast("long").alias("offset")))
+    return packed.select(F.inline(described))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents with 20 words or more, drawn to resemble the benchmark texts in their words."""
+    found = resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text rebuilt from it."""
+    changed = move_middles(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return changed.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"))
