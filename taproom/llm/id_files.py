@@ -9,21 +9,21 @@ commits them, so a lost or repeated task leaves nothing behind.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from tokenizers import Tokenizer
 
 from taproom.llm.id_coder import decode_ids, encode_ids
+from taproom.llm.word_ids import text_encoder
+from taproom.llm.words import slices
 
 #: Ids in a segment, unless one text has more.
 SEGMENT = 1 << 22
-#: Texts that the tokenizer gets at once.
-_TOGETHER = 256
+#: Text encoded at once.
+SLICE_TEXT = 2 << 20
 
 
 def write_ids(docs: DataFrame, tokenizer: str, path: str, key: str = "doc_id", text: str = "text", end: int = 0) -> None:
@@ -35,30 +35,27 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, key: str = "doc_id", t
     kind = docs.schema[key].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        vocabulary = Tokenizer.from_str(tokenizer)
-        vocabulary.encode_special_tokens = True
-        part, start, keys, ids, held = TaskContext.get().partitionId(), 0, [], [], 0
+        encoder = text_encoder(tokenizer)
+        part, start, keys, ids, sizes, held = TaskContext.get().partitionId(), 0, [], [], [], 0
 
         def segment() -> pa.RecordBatch:
-            sizes = np.array([len(i) for i in ids], np.int64)
             own = pa.concat_arrays(keys)
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             return pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([start]), pa.array([held]), one(own), one(pa.array(sizes)), one(pa.array(encode_ids(np.concatenate(ids)), pa.binary()))],
+                [pa.array([part], pa.int32()), pa.array([start]), pa.array([held]), one(own), one(pa.array(np.concatenate(sizes))), one(pa.array(encode_ids(np.concatenate(ids)), pa.binary()))],
                 ["part", "start", "n_ids", "keys", "sizes", "blocks"],
             )
 
         for batch in batches:
-            for at in range(0, len(batch), _TOGETHER):
-                rows = batch.slice(at, _TOGETHER)
-                keys.append(rows.column(0))
-                for found in vocabulary.encode_batch_fast(rows.column(1).fill_null("").to_pylist(), add_special_tokens=False):
-                    ids.append(np.array([*found.ids, end], np.int32))
-                    held += len(ids[-1])
+            for texts in slices(batch.column(1), SLICE_TEXT):
+                own, bounds = encoder.encode(texts)
+                keys.append(batch.column(0).slice(texts.first, len(bounds) - 1))
+                ids.append(np.insert(own, bounds[1:], end))
+                sizes.append(np.diff(bounds) + 1)
+                held += len(ids[-1])
                 if held >= SEGMENT:
                     yield segment()
-                    start, keys, ids, held = start + held, [], [], 0
+                    start, keys, ids, sizes, held = start + held, [], [], [], 0
         if keys:
             yield segment()
 

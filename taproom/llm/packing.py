@@ -23,6 +23,8 @@ from taproom.llm.words import slices
 
 #: Sequences that a task keeps open.
 OPEN = 4096
+#: Text encoded at once. Larger slices repeat fewer words.
+SLICE_TEXT = 8 << 20
 
 
 class Piece(NamedTuple):
@@ -121,7 +123,7 @@ def pack_texts(docs: DataFrame, vocabulary: str, length: int = 1024, end: int =
         key_type = None
         for batch in batches:
             key_type = batch.schema.field(0).type
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), SLICE_TEXT):
                 ids, bounds = encoder.encode(texts)
                 own = batch.column(0).slice(texts.first, len(bounds) - 1).to_pylist()
                 pieces = [p for k, a, b in zip(own, bounds, bounds[1:]) for p in cut_text(k, np.append(ids[a:b], np.int32(end)), length)]

@@ -12,6 +12,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from taproom.llm.words import Texts
@@ -20,8 +21,8 @@ _bytes = np.arange(256)
 _SPACE = (_bytes == 32) | ((_bytes >= 9) & (_bytes <= 13))
 #: First bytes of characters that can't be white space. Characters from U+0080 on that are start with C2, E1, E2 or E3.
 _SOLID = (_bytes > 32) & ~np.isin(_bytes, [0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
-#: Words and their bytes that a worker process remembers.
-REMEMBERED, REMEMBERED_BYTES = 600_000, 64 << 20
+#: Words that a worker process remembers, and their bytes.
+REMEMBERED, REMEMBERED_BYTES = 1_200_000, 64 << 20
 #: Words are handed to the library in runs of about this many bytes.
 _TOGETHER = 1 << 15
 
@@ -57,48 +58,50 @@ class TextEncoder:
         self.bytes_of = np.zeros(self.library.get_vocab_size(), np.int64)
         for piece, i in self.library.get_vocab().items():
             self.bytes_of[i] = len(piece)
-        self._forget()
 
-    def _forget(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.ids, self.ends, self.held = np.zeros(0, np.int32), np.zeros(1, np.int64), 0
+        self.words, self.ids, self.ends = pa.array([], pa.large_binary()), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _encode(self, whole: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, np.int32) for found in self.library.encode_batch_fast(whole, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Remember the ids of new words.
+    def _joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that each start as `word_starts` asks for, and how many each has.
 
-        Words can be encoded in one run where each starts as `word_starts` asks for, with
-        a line end put before those that lack a space. The others are encoded one by one.
+        Joined, they are still split between them, with a line end put before those that
+        lack a space. What bytes an id stands for tells where a word's ids end.
         """
-        joined = {w: (b"" if w[0] == 32 else b"\n") + w for w in words if self.by_word and _SOLID[w[w[0] == 32 and len(w) > 1]]}
-        alone = [w for w in words if w not in joined]
-        ids, sizes = self._encode([w.decode() for w in alone]), []
-        sizes = [len(i) for i in ids]
-        own, runs = list(joined.values()), [[]]
-        filled = 0
-        for word in own:
-            if filled > _TOGETHER:
-                runs.append([])
-                filled = 0
-            runs[-1].append(word)
-            filled += len(word)
-        for run, found in zip(runs, self._encode([b"".join(run).decode() for run in runs])):
-            reached = np.cumsum(self.bytes_of[found])
-            size = np.array([len(w) for w in run], np.int64)
-            led = np.array([w[0] == 10 for w in run], bool)  # by a line end, an id of its own
-            end = np.cumsum(size)
-            first = np.searchsorted(reached, end - size + led, "right")
-            last = np.searchsorted(reached, end, "right")
-            keep = np.ones(len(found), bool)
-            keep[first[led] - 1] = False
-            ids.append(found[keep])
-            sizes.extend((last - first).tolist())
-        self.numbers.update(zip([*alone, *joined], range(len(self.numbers), len(self.numbers) + len(words))))
-        self.ids = np.concatenate([self.ids, *ids])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.array(sizes, np.int64))])
-        self.held += sum(map(len, words))
+        led = ~np.array(pc.starts_with(words, b" "), bool)
+        words = pc.binary_join_element_wise(pa.array(np.where(led, b"\n", b""), pa.large_binary()), words, pa.scalar(b"", pa.large_binary()))
+        data, ends = _bytes_of(words)
+        cuts = np.unique(np.searchsorted(ends, [*range(0, len(data), _TOGETHER), len(data)]))
+        found = self._encode([data[ends[a] : ends[b]].tobytes().decode() for a, b in zip(cuts, cuts[1:])])
+        ids = np.concatenate([np.zeros(0, np.int32), *found])
+        reached = np.cumsum(self.bytes_of[ids])
+        first = np.searchsorted(reached, ends[:-1] + led, "right")
+        last = np.searchsorted(reached, ends[1:], "right")
+        keep = np.ones(len(ids), bool)
+        keep[first[led] - 1] = False
+        return ids[keep], last - first
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Remember the ids of new words; returns their numbers."""
+        data, ends = _bytes_of(words)
+        first = ends[:-1] + ((data[ends[:-1]] == 32) & (np.diff(ends) > 1))
+        joined = _SOLID[data[first]] & self.by_word
+        alone = self._encode([w.decode() for w in words.filter(pa.array(~joined)).to_pylist()])
+        ids, sizes = self._joined(words.filter(pa.array(joined)))
+        numbers = np.empty(len(words), np.int64)
+        numbers[np.argsort(joined, kind="stable")] = np.arange(len(self.words), len(self.words) + len(words))
+        self.words = pa.concat_arrays([self.words, words.filter(pa.array(~joined)), words.filter(pa.array(joined))])
+        self.ids = np.concatenate([self.ids, *alone, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([*map(len, alone), *sizes], dtype=np.int64)])
+        return numbers
+
+    def _keep(self, number: np.ndarray) -> None:
+        """Forget all words but these."""
+        size = self.ends[number + 1] - self.ends[number]
+        self.words, self.ids = self.words.take(pa.array(number)), self.ids[_spread(self.ends[number], size)]
+        self.ends = np.concatenate([[0], np.cumsum(size)])
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another; ids `bounds[i]:bounds[i + 1]` belong to text i."""
@@ -108,16 +111,32 @@ class TextEncoder:
         edges = np.append(starts, len(texts.data)).astype(np.int64)
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(texts.data))])
         coded = words.dictionary_encode()
-        distinct, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if len(self.numbers) > REMEMBERED or self.held > REMEMBERED_BYTES:
-            self._forget()
-        if new := [w for w in distinct if w not in self.numbers]:
-            self._learn(new)
-        number = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[code]
+        distinct, code = coded.dictionary, coded.indices.to_numpy()
+        if len(self.words) > REMEMBERED or self.words.nbytes > REMEMBERED_BYTES:
+            self._keep(pc.index_in(distinct, self.words).drop_null().to_numpy())
+        known = pc.index_in(distinct, self.words)
+        number = known.fill_null(0).to_numpy().astype(np.int64)
+        if known.null_count:
+            number[np.array(known.is_null())] = self._learn(distinct.filter(known.is_null()))
+        number = number[code]
         size = self.ends[number + 1] - self.ends[number]
         ends = np.concatenate([[0], np.cumsum(size)])
-        place = np.arange(ends[-1]) + np.repeat(self.ends[number] - ends[:-1], size)
-        return self.ids[place], ends[np.searchsorted(starts, texts.offsets)]
+        return self.ids[_spread(self.ends[number], size)], ends[np.searchsorted(starts, texts.offsets)]
+
+
+def _spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places first, first + 1, ... of each run of `size` places, one run after another."""
+    before = np.cumsum(size) - size
+    return np.arange(int(size.sum())) + np.repeat(first - before, size)
+
+
+def _bytes_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all words, and where each ends, after a 0."""
+    if not len(words):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = words.buffers()
+    ends = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
+    return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
 _encoders: dict[str, TextEncoder] = {}
