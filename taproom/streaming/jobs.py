@@ -194,8 +194,9 @@ def land_settled_attempts(staging: str, open_attempts: str, settled: str, bronze
     New pages (request_ids not staged before) are parsed once and staged,
     partitioned by request day; every attempt touched by the batch is then
     settled from its staged pages: skipped on a 204, rejected on a fault,
-    accepted once a short final page has arrived. Accepted attempts are
-    landed as their own CSV partition and every settlement is recorded once.
+    accepted once all pages from the first to a short final one have arrived,
+    in whatever order. Accepted attempts are landed as their own CSV partition
+    and every settlement is recorded once.
 
     Reads stay bounded: duplicates are looked up only in the batch's request
     days, and pages only from the first day of the oldest still-open attempt
@@ -230,9 +231,10 @@ def land_settled_attempts(staging: str, open_attempts: str, settled: str, bronze
         pages = (spark.read.schema(staged_schema).parquet(staging).where(F.col("request_day") >= F.lit(lo))
                  .join(touched.select("attempt_id"), "attempt_id", "left_semi").drop("request_day", "batch_id"))
         outcomes = att.attempt_outcomes(pages)
-        ended = pages.groupBy("attempt_id").agg(F.max(
-            (F.col("status") == 200) & F.col("problem").isNull() & (F.col("n_elements") < F.col("per_page"))
-        ).alias("_ended"))
+        short = (F.col("status") == 200) & F.col("problem").isNull() & (F.col("n_elements") < F.col("per_page"))
+        walked = pages.groupBy("attempt_id", "page").agg(F.max(short).alias("short"))
+        ended = walked.groupBy("attempt_id").agg(
+            ((F.count(F.lit(1)) == F.max("page")) & F.max_by("short", "page")).alias("_ended"))
         decided = outcomes.join(ended, "attempt_id").where(
             (F.col("outcome") != att.ACCEPTED) | F.coalesce(F.col("_ended"), F.lit(False))
         ).select("attempt_id", "outcome", "reason")
