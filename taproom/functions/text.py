@@ -68,6 +68,18 @@ def normalize_key(c) -> Column:
     return F.nullif(folded, F.lit(""))
 
 
+@F.pandas_udf(T.StringType())
+def _compose_unicode(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: unicodedata.normalize("NFC", v), na_action="ignore")
+
+
+def clean_text(c) -> Column:
+    """NFC without surrounding white space; '' -> null. ASCII values never leave the JVM."""
+    c = col(c)
+    other = c.rlike("[^\\x00-\\x7F]")
+    return F.nullif(trim_ws(F.when(other, _compose_unicode(F.when(other, c))).otherwise(c)), F.lit(""))
+
+
 def name_key(c) -> Column:
     """NFC, trimmed, lower-cased, inner white space runs as one space; '' -> null."""
     return F.nullif(collapse_ws(normalize_key(c)), F.lit(""))

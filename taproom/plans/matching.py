@@ -102,7 +102,7 @@ pairs AS (
 SELECT * FROM pairs WHERE distance_km <= 0.1
 """
 
-DUPLICATE_CLUSTERS_SQL = r"""
+_CLUSTERS = r"""
 WITH RECURSIVE latest AS (
   SELECT * FROM brewery_raw WHERE snapshot_date = (SELECT max(snapshot_date) FROM brewery_raw)),
 d AS (
@@ -134,5 +134,24 @@ reach(src, dst) AS (
   UNION
   SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
 comp AS (SELECT src AS id, least(src, min(dst)) AS cluster_id FROM reach GROUP BY src)
+"""
+
+DUPLICATE_CLUSTERS_SQL = _CLUSTERS + """
 SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
 """
+
+MASTER_DIRECTORY_SQL = _CLUSTERS + r""",
+m AS (
+  SELECT d.*, coalesce(cluster_id, id) AS master_id, row_number() OVER (PARTITION BY coalesce(cluster_id, id) ORDER BY landed_at DESC, id) AS place
+  FROM d LEFT JOIN comp USING (id)),
+f AS (
+  SELECT master_id, list(id ORDER BY id) AS member_ids,
+         arg_min(name, place) FILTER (WHERE regexp_matches(name, '[^\s\p{Z}]')) AS name,
+         arg_min(brewery_type, place) FILTER (WHERE trim(brewery_type) <> '') AS brewery_type,
+         arg_min(phone, place) FILTER (WHERE trim(phone) <> '') AS phone,
+         arg_min(website_url, place) FILTER (WHERE trim(website_url) <> '') AS website_url
+  FROM m GROUP BY master_id)
+SELECT master_id, member_ids, f.name, f.brewery_type, address_1, address_2, address_3, city, state_province, postal_code,
+       country, longitude, latitude, f.phone, f.website_url, state, street
+FROM f JOIN (FROM m WHERE place = 1) USING (master_id)
+"""

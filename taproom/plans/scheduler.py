@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taproom.plans.catchup import rerun_missed_days
+from taproom.plans.catchup import build_complete_days, completed_days, gold_by_day, rerun_missed_days
 from taproom.plans.lake import Lake
 from taproom.sources import tables
-from taproom.workdirs import new_path
+from taproom.workdirs import materialize, new_path
 
 # The tasks of the daily run, in the order they execute.
 TASK_ORDER = ("fetch_pages", "convert_to_silver", "build_gold")
@@ -23,16 +23,37 @@ def _seconds(ts) -> F.Column:
     return F.unix_micros(ts) / 1_000_000.0
 
 
-def missed_run_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the missed days of the daily runs, and rerun them and those of the
-    catch-up log's feeds in a lake, with the pages fetched for them since."""
+def _all_logs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Runs of both scheduler logs, fetches made later for past days, and the pages of all of them."""
     runs, later = tables.task_runs(spark, tables_dir), tables.catchup_runs(spark, tables_dir)
     backfill = F.col("run_type") == "backfill"
-    scheduled = runs.unionByName(later.where(~backfill).drop("run_type"))
     pages = tables.api_pages(spark, tables_dir).unionByName(tables.catchup_pages(spark, tables_dir))
-    lake = Lake(new_path(spark, "catchup"))
-    rerun_missed_days(spark, missed_days(scheduled), scheduled, later.where(backfill), pages, lake)
-    return missed_days(runs)
+    return runs.unionByName(later.where(~backfill).drop("run_type")), later.where(backfill), pages
+
+
+def missed_run_catchup(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """List the missed days of the daily runs, and rerun them and those of the
+    catch-up log's feeds with the pages fetched for them since.
+
+    Days that an earlier run completed in the lake at ``lake_root`` (a new one by
+    default) are no longer missed."""
+    runs, backfills, pages = _all_logs(spark, tables_dir)
+    lake = Lake(lake_root or new_path(spark, "catchup"))
+    own = missed_days(tables.task_runs(spark, tables_dir))
+    missed = materialize(own.join(completed_days(spark, lake), ["dag_id", "logical_date"], "left_anti"))
+    rerun_missed_days(spark, missed_days(runs), runs, backfills, pages, lake)
+    return missed
+
+
+def catchup_rerun(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Gold of every feed day after a catch-up: the days that the daily runs completed, and missed
+    ones rerun with the pages fetched for them since. A further run on the same lake changes nothing."""
+    runs, backfills, pages = _all_logs(spark, tables_dir)
+    lake = Lake(lake_root or new_path(spark, "catchup"))
+    complete = runs.where((F.col("task_id") == "build_gold") & (F.col("state") == "success")).select("dag_id", "logical_date").distinct()
+    build_complete_days(spark, complete, runs, pages, lake)
+    rerun_missed_days(spark, missed_days(runs), runs, backfills, pages, lake)
+    return gold_by_day(spark, lake)
 
 
 def missed_days(runs: DataFrame) -> DataFrame:
@@ -166,3 +187,44 @@ b AS (
 SELECT dag_id, task_id, logical_date, duration_s, baseline_s FROM b
 WHERE n >= 3 AND duration_s > 3 * baseline_s
 """
+
+CATCHUP_GOLD_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT ON (attempt_id) * FROM (
+    SELECT attempt_id, dag_id, logical_date, task_id, try_number, state, 'scheduled' AS run_type FROM task_runs
+    UNION ALL SELECT attempt_id, dag_id, logical_date, task_id, try_number, state, run_type FROM catchup_runs)),
+own AS (SELECT * FROM r WHERE run_type <> 'backfill'),
+span AS (SELECT dag_id, min(logical_date) AS lo, max(logical_date) AS hi FROM own GROUP BY dag_id),
+days AS (SELECT dag_id, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS logical_date FROM span),
+s AS (SELECT dag_id, logical_date, bool_or(task_id = 'fetch_pages' AND state = 'success') AS fetched,
+             bool_or(task_id = 'build_gold' AND state = 'success') AS complete FROM own GROUP BY ALL),
+d AS (SELECT days.*, coalesce(complete, false) AS complete, NOT coalesce(fetched, false) AS refetch FROM days LEFT JOIN s USING (dag_id, logical_date)),
+p AS (SELECT DISTINCT ON (request_id) attempt_id, page, status, body FROM (FROM api_pages UNION ALL FROM catchup_pages)),
+c AS (
+  SELECT *, coalesce(json_valid(body), false) AND coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY', false)
+            AND coalesce(list_bool_and(list_transform(json_extract(CASE WHEN json_valid(body) THEN body END, '$[*]'),
+                                                      lambda x: json_type(x) = 'OBJECT')), true) AS records
+  FROM p),
+o AS (
+  SELECT attempt_id, bool_or(coalesce(status = 204, false)) AS skipped, bool_and(coalesce(status = 200, false) AND records) AS accepted
+  FROM c GROUP BY attempt_id),
+f AS (
+  SELECT r.*, o.skipped, o.accepted FROM r JOIN o USING (attempt_id) JOIN d USING (dag_id, logical_date)
+  WHERE task_id = 'fetch_pages' AND (o.skipped OR o.accepted) AND (run_type <> 'backfill' OR (NOT d.complete AND d.refetch))),
+built AS (
+  SELECT d.* FROM d WHERE complete OR EXISTS (FROM f WHERE f.dag_id = d.dag_id AND f.logical_date = d.logical_date)),
+chosen AS (
+  SELECT b.dag_id, b.logical_date, arg_max(f.attempt_id, (f.logical_date, f.try_number, f.attempt_id)) AS attempt_id
+  FROM built b JOIN f ON f.dag_id = b.dag_id AND f.logical_date <= b.logical_date AND f.accepted
+       AND (f.run_type <> 'backfill' OR NOT b.complete)
+  GROUP BY ALL),
+e AS (SELECT attempt_id, unnest(json_extract(body, '$[*]')) AS elem FROM c WHERE attempt_id IN (SELECT attempt_id FROM chosen)),
+g AS (
+  SELECT attempt_id, nullif(json_extract_string(elem, '$.brewery_type'), '') AS brewery_type,
+         nullif(json_extract_string(elem, '$.country'), '') AS country,
+         nullif(json_extract_string(elem, '$.state_province'), '') AS state_province,
+         nullif(json_extract_string(elem, '$.city'), '') AS city, count(*) AS count_breweries
+  FROM e GROUP BY ALL)
+SELECT dag_id, logical_date, brewery_type, country, state_province, city, attempt_id, count_breweries
+FROM chosen JOIN g USING (attempt_id)
+"""

@@ -32,6 +32,6 @@ def data_root():
 def duck(tables_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("brewery_raw", "api_pages", "task_runs", "type_codes"):
+    for t in ("brewery_raw", "api_pages", "task_runs", "type_codes", "catchup_runs", "catchup_pages"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con

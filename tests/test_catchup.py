@@ -5,9 +5,11 @@ import json
 
 from taproom.plans.catchup import rerun_missed_days
 from taproom.plans.lake import Lake
-from taproom.plans.scheduler import missed_days
+from taproom.plans.scheduler import catchup_rerun, missed_days, missed_run_catchup
 from taproom.workdirs import new_path
 
+from .helpers import rows_of
+
 
 def test_missed_days_are_rerun_once(spark):
     # Made-up log of one feed: day 1 is complete, 2 and 3 have no run, 4 stopped after its fetch, 5 has no run, 6 is complete.
@@ -28,3 +30,13 @@ def test_missed_days_are_rerun_once(spark):
         gold = spark.read.parquet(lake.gold).orderBy("logical_date").collect()
         assert [(r["logical_date"], r["attempt_id"], r["city"], r["count_breweries"]) for r in gold] == [
             (day(2), 20, None, 2), (day(3), 20, None, 2), (day(4), 40, None, 4)]
+
+
+def test_a_second_catch_up_changes_nothing(spark, data_root):
+    tables_dir, root = f"{data_root}/odd", new_path(spark, "catchup-test")
+    first = missed_run_catchup(spark, tables_dir, root)
+    gold = rows_of(catchup_rerun(spark, tables_dir, root))
+    later = missed_run_catchup(spark, tables_dir, root)
+    assert later.count() < first.count() and later.exceptAll(first).count() == 0
+    assert gold and rows_of(catchup_rerun(spark, tables_dir, root)) == gold
+    assert later.exceptAll(spark.read.parquet(f"{Lake(root).reports}/incomplete_days")).count() == 0
