@@ -157,3 +157,23 @@ def test_late_attempts_are_landed_once_whatever_the_stop(spark):
     stored = medallion.ingest_bronze_resumable(spark, pages.union(pages), lake).collect()
     assert sorted(r["attempt_id"] for r in stored) == list(range(20))
     assert {(r["name"], r["city"], r["street"]) for r in stored} == {("", None, "half \ufffd pair")}
+
+
+def test_the_log_is_parsed_no_further_than_needed(spark):
+    """A made-up log of two feeds whose newest fetches failed in different ways."""
+    good, late = '[{"id": "a"}]', "{broken"
+    log = [(1, 200, good), (2, 200, good), (3, 200, late), (4, 200, late), (5, 404, good), (6, 200, good), (7, 204, ""), (8, 200, late)]
+    pages = _pages(spark, [(n, n, "u", 1, 20, status, body, None) for n, status, body in log])
+    runs = spark.createDataFrame([(n, "f" if n < 6 else "g" if n < 8 else "h", f"2026-01-0{n}", 1) for n in range(1, 9)], "attempt_id long, dag_id string, day string, try_number int")
+    runs = runs.withColumn("logical_date", F.to_date("day"))
+    newest = lambda feeds=None: sorted(tuple(r) for r in medallion.newest_accepted_attempts(pages, runs, feeds).collect())
+    assert newest() == [("f", 2), ("g", 6)] and newest(["g"]) == [("g", 6)] and newest([]) == []
+
+
+def test_a_second_ingest_parses_no_body_again(spark, monkeypatch):
+    pages = _pages(spark, [(n, n, "u", 1, 20, 200, "[]" if n == 3 else '[{"id": "a"}]' if n else "{", None) for n in range(5)])
+    lake = Lake(new_path(spark, "twice"))
+    first = medallion.ingest_bronze_resumable(spark, pages, lake).count()
+    parsed, parse = [], att.parse_pages
+    monkeypatch.setattr(att, "parse_pages", lambda pages, *found: parsed.append(pages.count()) or parse(pages, *found))
+    assert medallion.ingest_bronze_resumable(spark, pages, lake).count() == first == 3 and parsed == [0]
