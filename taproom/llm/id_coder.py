@@ -3,7 +3,7 @@
 Ids are cut into blocks that start afresh, so each can be read alone. For every id
 three models are mixed into one distribution: the id that last followed the same
 two ids (order 2), the one that last followed the same id (order 1), and how often
-each range of ids occurred in the block (order 0). The first two get as large a
+each range of ids occurred in the block (order 0), counted in two levels of 16. The first two get as large a
 share as they have lately been right. A carry-less range coder turns the id's part
 of that distribution into bits.
 
@@ -17,9 +17,9 @@ import zlib
 import numpy as np
 
 BLOCK = 4096
-#: Ids must be below this. Order 0 counts ranges of 256 ids.
+#: Ids must be below this. Order 0 counts ranges of 256 ids, 16 to a group.
 MAX_ID = 1 << 16
-_RANGES, _GAIN = MAX_ID >> 8, 3
+_GAIN = 3
 _TABLE = 4096
 #: Weight shared out among the models, and how fast their success is forgotten (as a shift).
 _WEIGHT, _MEMORY = 256, 4
@@ -27,69 +27,89 @@ _TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 _16, _48 = np.uint64(16), np.uint64(48)
 
 
-#: What an id of each range adds to the counts below each edge.
-_ABOVE = _GAIN * (np.arange(_RANGES + 1) > np.arange(_RANGES)[:, None]).astype(np.int16)
+#: What an id of each of 16 parts adds to the counts below each edge.
+_ABOVE = _GAIN * (np.arange(17) > np.arange(16)[:, None]).astype(np.int32)
 
 
 class _Mixer:
     """The adaptive distribution of the next id in each block."""
 
     def __init__(self, blocks: int):
-        self.at = np.arange(blocks)
-        self.below = np.tile(np.arange(_RANGES + 1, dtype=np.int16), (blocks, 1))
-        self.follows = np.zeros((2, blocks, _TABLE), np.int64)
+        self.groups = np.tile(np.arange(0, 257, 16, dtype=np.int32), (blocks, 1))
+        self.ranges = np.tile(np.arange(17, dtype=np.int32), (16 * blocks, 1))
+        self.follows = np.zeros((2, blocks * _TABLE), np.uint16)
         self.success = np.zeros((2, blocks), np.int64)
         self.last = np.zeros((2, blocks), np.int64)
+        self.shorten(blocks)
 
     def shorten(self, blocks: int) -> None:
         """Go on with the first `blocks` blocks."""
-        self.at, self.below = self.at[:blocks], self.below[:blocks]
-        self.follows, self.success, self.last = self.follows[:, :blocks], self.success[:, :blocks], self.last[:, :blocks]
+        self.groups, self.success, self.last = self.groups[:blocks], self.success[:, :blocks], self.last[:, :blocks]
+        self.ranges = self.ranges[: 16 * blocks]
+        self.at = np.arange(blocks)
+        self.group_at, self.range_at, self.slot_at = self.at * 17, self.at * 272, self.at * _TABLE
+        self.all_groups, self.all_ranges = self.groups.reshape(-1), self.ranges.reshape(-1)
 
     def predict(self) -> None:
-        one = (self.last[0] * 0x9E5) & (_TABLE - 1)
-        two = (self.last[0] * 0x9E5 + self.last[1] * 0x3B1 + 1) & (_TABLE - 1)
-        self.slots = one, two
-        self.guess = self.follows[0, self.at, one], self.follows[1, self.at, two]
-        share = self.success * (_WEIGHT // 2 - 8) >> 12
-        self.share = share[0], share[1]
-        self.rest = _WEIGHT - share[0] - share[1]
-        self.size = self.below[:, -1].astype(np.int64) << 8  # of order 0
+        mixed = self.last[0] * 0x9E5
+        self.slots = self.slot_at + (mixed & (_TABLE - 1)), self.slot_at + ((mixed + self.last[1] * 0x3B1 + 1) & (_TABLE - 1))
+        self.guess = self.follows[0].take(self.slots[0]).astype(np.int64), self.follows[1].take(self.slots[1]).astype(np.int64)
+        self.share = self.success * (_WEIGHT // 2 - 8) >> 12
+        self.rest = _WEIGHT - self.share[0] - self.share[1]
+        self.size = self.groups[:, -1].astype(np.int64) << 8  # of order 0
+        self.own = self.size * self.share
         self.total = self.size * _WEIGHT
 
+    def plain(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of each id's part of order 0."""
+        high = ids >> 8
+        group = high >> 4
+        place = self.range_at + high + group
+        below = self.all_ranges.take(place)
+        count = (self.all_ranges.take(place + 1) - below).astype(np.int64)
+        base = (self.all_groups.take(self.group_at + group) + below).astype(np.int64)
+        return self.rest * ((base << 8) + (ids & 255) * count), self.rest * count
+
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each id's part of `total`."""
-        high = ids >> 8
-        base = self.below[self.at, high].astype(np.int64)
-        count = self.below[self.at, high + 1] - base
-        start, size = self.rest * ((base << 8) + (ids & 255) * count), self.rest * count
-        for guess, share in zip(self.guess, self.share):
-            start = start + self.size * share * (guess < ids)
-            size = size + self.size * share * (guess == ids)
+        start, size = self.plain(ids)
+        for guess, own in zip(self.guess, self.own):
+            start += own * (guess < ids)
+            size += own * (guess == ids)
         return start, size
 
     def find(self, target: np.ndarray) -> np.ndarray:
         """The id whose part of `total` holds `target`."""
         swap = self.guess[0] > self.guess[1]
         low, high = np.where(swap, self.guess[::-1], self.guess)
-        extra = self.size * np.where(swap, self.share[1], self.share[0])
-        plain, found = target, np.full(len(target), -1)
-        for guess, own in ((low, extra), (high, self.size * (self.share[0] + self.share[1]))):
-            start, size = self.interval(guess)
-            found = np.where((target >= start) & (target < start + size), guess, found)
-            plain = np.where(target >= start + size, target - own, plain)
-        plain = plain // self.rest
-        at = np.count_nonzero(self.below <= (plain >> 8).astype(np.int16)[:, None], axis=1) - 1
-        at = np.clip(at, 0, _RANGES - 1)
-        base = self.below[self.at, at].astype(np.int64)
-        inside = (plain - (base << 8)) // np.maximum(1, self.below[self.at, at + 1] - base)
-        return np.where(found >= 0, found, (at << 8) + np.clip(inside, 0, 255))
+        first = np.where(swap, self.own[1], self.own[0])
+        # Up to the start of a guess all is order 0; behind its own part, order 0 goes on.
+        start, size = self.plain(low)
+        at_low, past = (target >= start) & (target < start + size + first), target >= start + size + first
+        rest = target - first * past
+        second = self.own[0] + self.own[1] - first
+        start, size = self.plain(high)
+        at_high, past = (rest >= start) & (rest < start + size + second), rest >= start + size + second
+        rest = (rest - second * past) // self.rest
+        unit = (rest >> 8).astype(np.int32)
+        group = np.count_nonzero(self.groups[:, 1:16] <= unit[:, None], axis=1)
+        below = self.all_groups.take(self.group_at + group)
+        own = self.ranges.take(self.at * 16 + group, axis=0)
+        part = np.count_nonzero(own[:, 1:16] <= (unit - below)[:, None], axis=1)
+        below += own[self.at, part]
+        count = np.maximum(1, own[self.at, part + 1] - own[self.at, part])
+        inside = (rest - (below.astype(np.int64) << 8)) // count
+        plain = (group << 12) + (part << 8) + np.clip(inside, 0, 255)
+        return np.where(at_low, low, np.where(at_high, high, plain))
 
     def learn(self, ids: np.ndarray) -> None:
         for k in range(2):
             self.success[k] += ((self.guess[k] == ids) * 4096 - self.success[k]) >> _MEMORY
-            self.follows[k, self.at, self.slots[k]] = ids
-        self.below += _ABOVE[ids >> 8]
+            self.follows[k][self.slots[k]] = ids
+        group = ids >> 12
+        self.groups += _ABOVE.take(group, axis=0)
+        rows = self.at * 16 + group
+        self.ranges[rows] = self.ranges.take(rows, axis=0) + _ABOVE.take((ids >> 8) & 15, axis=0)
         self.last[1], self.last[0] = self.last[0], ids
 
 

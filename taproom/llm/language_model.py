@@ -145,11 +145,10 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
                 )
                 if len(word_before):
                     rows = pa.StructArray.from_arrays([pa.array(word_before.view(np.int64)), *(pa.array(s.astype(np.float32)) for s in sums)], fields=list(_SUMS.value_type))
-                    nothing = [pa.nulls(1, t) for t in (kind_of_key, *[pa.int64()] * 2, *[pa.float64()] * 2, pa.list_(pa.int64()))]
+                    nothing = [pa.nulls(1, t) for t in (batch.column("docs").type.value_type.field("key").type, *[pa.int64()] * 2, *[pa.float64()] * 2, pa.list_(pa.int64()))]
                     yield pa.RecordBatch.from_arrays([*nothing, pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)], names)
 
     names = ["key", "n_tokens", "n_known", "base_score", "seen_score", "back", "sums"]
-    kind_of_key = pa.int64()
     kind = docs.schema[key].dataType.simpleString()
     scored = with_totals(stored, totals.drop("tally")).mapInArrow(
         score, f"key {kind}, n_tokens bigint, n_known bigint, base_score double, seen_score double, back array<bigint>, sums array<struct<word:bigint,n:float,freed:float,alone:float>>")

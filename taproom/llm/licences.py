@@ -124,11 +124,14 @@ def _scan() -> Compute:
         words = _WORD.findall(text)
         joined = b" ".join([b"", *words, b""]).decode("latin-1")
         places, longest, labels, freedom = [], {}, set(), 1.0
+        reached = number = 0  # words are counted on from the last notice
         for end, phrase in automaton.iter(joined):
             start = end - len(phrase) - 1
             longest[start] = max(longest.get(start, ""), phrase, key=len)
             if phrase in NOTICES:
-                places.append((joined.count(" ", 0, start), NOTICES[phrase]))
+                number += joined.count(" ", reached, start) - joined.count(" ", start, reached)
+                reached = start
+                places.append((number, NOTICES[phrase]))
         base = {label for _, label in places}
         for phrase in longest.values():
             if phrase != _TAG:

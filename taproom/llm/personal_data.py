@@ -14,7 +14,9 @@ Everything is DataFrame expressions; no text leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from taproom.workdirs import new_path
 
@@ -41,22 +43,41 @@ CONFIDENT = 0.8
 SUPPORT = 3
 
 
+#: Matches whose places are summed together. Each step of a sum copies what it has gathered, so blocks keep long texts fast.
+BLOCK = 256
+
+
+def _running(sizes: Column) -> Column:
+    """The sum of all sizes before each one."""
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("before"))
+    step = lambda seen, size: F.struct((seen["at"] + size).alias("at"), F.concat(seen["before"], F.array(seen["at"])).alias("before"))
+    return F.aggregate(sizes, begin, step, lambda seen: seen["before"])
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, where the value is computed once, also if `use` needs it in every step of a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _places(sizes: Column) -> Column:
+    """The sum of all sizes before each one, by blocks of BLOCK sizes."""
+    count = F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / BLOCK).cast("int"))
+    blocks = F.transform(count, lambda n: F.slice(sizes, n * BLOCK + 1, BLOCK))
+    total = lambda block: F.aggregate(block, F.lit(0), lambda sum_, size: sum_ + size)
+    return _with(blocks, lambda own: F.flatten(F.zip_with(
+        own, _running(F.transform(own, total)), lambda block, start: F.transform(_running(block), lambda at: at + start))))
+
+
 def find_spans(text: Column, form: str) -> Column:
     """All matches from left to right, in code points, each with the text since the one before."""
-    gaps, values = F.split(text, form, -1), F.regexp_extract_all(text, F.lit(form), F.lit(0))
-    sizes = F.zip_with(gaps, values, lambda gap, value: F.struct(F.length(gap).alias("gap"), F.length(value).alias("value")))
-    # Only places are gathered step by step, as each step copies what it has gathered.
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-
-    def step(seen: Column, size: Column) -> Column:
-        start = seen["at"] + size["gap"]
-        return F.struct((start + F.coalesce(size["value"], F.lit(0))).alias("at"), F.concat(seen["starts"], F.array(start)).alias("starts"))
-
-    starts = F.aggregate(sizes, begin, step, lambda seen: seen["starts"])
-    spans = F.transform(
-        F.arrays_zip(starts.alias("start"), values.alias("value"), gaps.alias("gap")),
-        lambda s: F.struct(s["start"].alias("start"), (s["start"] + F.length(s["value"])).alias("end"), s["value"].alias("value"), s["gap"].alias("gap")),
-    )
+    found = F.arrays_zip(F.split(text, form, -1).alias("gap"), F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("value"))
+
+    def span(one: Column, before: Column) -> Column:
+        start = before + F.length(one["gap"])
+        return F.struct(start.alias("start"), (start + F.length(one["value"])).alias("end"), one["value"].alias("value"), one["gap"].alias("gap"))
+
+    size = lambda one: F.length(one["gap"]) + F.coalesce(F.length(one["value"]), F.lit(0))
+    spans = _with(found, lambda own: F.zip_with(own, _with(F.transform(own, size), _places), span))
     return F.filter(spans, lambda s: s["value"].isNotNull())
 
 
@@ -111,6 +132,25 @@ def confident_patterns(instances: DataFrame) -> DataFrame:
     return graph.groupBy("pattern").agg(F.avg("score").alias("trust")).where(F.col("trust") >= CONFIDENT)
 
 
+def _words(found: DataFrame) -> DataFrame:
+    """One row for each word of `_instances`: touched, if a span of `fixed` overlaps it, and inside, if it holds one whole.
+
+    Words and spans of a text are read in order, once from each end, so a text with many of both costs no more than their number.
+    """
+    word = lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), w["value"].alias("value"), w["pattern"].alias("pattern"), F.lit(False).alias("span"))
+    mark = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("pattern"), F.lit(True).alias("span"))
+    words = F.transform("_instances", word)
+    free = found.where((F.size("_instances") > 0) & (F.size("fixed") == 0)).select("_row", F.inline(words))
+    mixed = found.where((F.size("_instances") > 0) & (F.size("fixed") > 0)).select("_row", F.inline(F.concat(words, F.transform("fixed", mark))))
+    forward = Window.partitionBy("_row").orderBy("start", F.desc("span")).rowsBetween(Window.unboundedPreceding, 0)
+    backward = Window.partitionBy("_row").orderBy(F.desc("start"), F.desc("span")).rowsBetween(Window.unboundedPreceding, 0)
+    span = lambda value: F.when(F.col("span"), F.col(value))
+    touched = (F.max(span("end")).over(forward) > F.col("start")) | (F.min(span("start")).over(backward) < F.col("end"))
+    inside = F.min(span("end")).over(backward) <= F.col("end")
+    mixed = mixed.withColumn("touched", F.coalesce(touched, F.lit(False))).withColumn("inside", F.coalesce(inside, F.lit(False))).where("not span")
+    return free.withColumn("touched", F.lit(False)).withColumn("inside", F.lit(False)).unionByName(mixed).drop("span")
+
+
 def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Personal data in each text: `fixed`, the spans of fixed forms, and `learned`, those that patterns reveal.
 
@@ -125,11 +165,8 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     found.write.parquet(path := new_path(spark, "personal-data"))
     found = spark.read.parquet(path)
 
-    words = found.where(F.size("_instances") > 0).select("_row", "fixed", F.explode("_instances").alias("i")).select("_row", "fixed", "i.*")
-    touched = F.exists("fixed", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    inside = F.exists("fixed", lambda s: (s["start"] >= F.col("start")) & (s["end"] <= F.col("end")))
     secret = F.col("value").rlike(_SECRET)
-    words = words.select("_row", "start", "end", "value", "pattern", touched.alias("touched"), secret.alias("secret"), (inside | secret).alias("known"))
+    words = _words(found).withColumn("secret", secret).withColumn("known", F.col("inside") | secret)
     patterns = confident_patterns(words.where("pattern is not null and (known or not touched)"))
     edge = lambda form: F.length(F.regexp_extract("value", form, 0))
     span = F.struct(F.lit("secret").alias("kind"), (F.col("start") + edge("^[^A-Za-z0-9]*+")).alias("start"), (F.col("end") - edge("[^A-Za-z0-9]*+$")).alias("end"))

@@ -10,6 +10,7 @@ by one, and a worker process remembers the words it has met.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
@@ -30,7 +32,10 @@ REMEMBERED, REMEMBERED_LENGTH = 400_000, 40
 
 
 class PieceModel(NamedTuple):
-    """Pieces by id: the bytes each stands for (none for control pieces), its score, and whether text may match it."""
+    """Pieces by id: the bytes each stands for (none for control pieces), its score, and whether text may match it.
+
+    `merges` tells that scores give the order in which pairs are merged, the highest first.
+    """
 
     pieces: list[bytes]
     scores: list[float]
@@ -38,6 +43,7 @@ class PieceModel(NamedTuple):
     byte_ids: list[int]
     unknown: int
     digest: str
+    merges: bool = False
 
 
 def load_pieces(path: str) -> PieceModel:
@@ -55,7 +61,9 @@ def load_pieces(path: str) -> PieceModel:
     if any(m and b" " in p.lstrip(b" ") for p, m in zip(pieces, matched)):
         raise ValueError(f"{path} has pieces that reach over a space; words can't be encoded one by one")
     scores = [source.get_score(i) for i in range(len(pieces))]
-    return PieceModel(pieces, scores, matched, [byte_ids[b] for b in range(256)] if len(byte_ids) == 256 else [], source.unk_id(), hashlib.sha256(source.serialized_model_proto()).hexdigest())
+    written = source.serialized_model_proto()
+    kind = ModelProto.FromString(written).trainer_spec.model_type  # 1 for unigram models, 2 for BPE
+    return PieceModel(pieces, scores, matched, [byte_ids[b] for b in range(256)] if len(byte_ids) == 256 else [], source.unk_id(), hashlib.sha256(written).hexdigest(), kind == 2)
 
 
 class Encoder(dict):
@@ -65,16 +73,19 @@ class Encoder(dict):
         super().__init__()
         self.model = model
         self.automaton = ahocorasick.Automaton()
+        self.order: dict[str, float] = {}
+        self.stays: dict[tuple[int, int], bool] = {}
         for i, (piece, matched) in enumerate(zip(model.pieces, model.matched)):
             if matched:
                 text = piece.decode()
                 self.automaton.add_word(text, (i, len(text), model.scores[i]))
+                self.order[text] = model.scores[i]
         self.automaton.make_automaton()
         #: A character that no piece covers costs more than any piece.
         self.uncovered = min((s for s, m in zip(model.scores, model.matched) if m), default=0.0) - 10.0
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.best_ids(word), np.int32).tobytes()
+        ids = np.array(self.merged_ids(word) if self.model.merges else self.best_ids(word), np.int32).tobytes()
         if len(word) <= REMEMBERED_LENGTH and len(self) < REMEMBERED:
             self[word] = ids
         return ids
@@ -92,6 +103,38 @@ class Encoder(dict):
             if total > best[end + 1]:
                 best[end + 1] = total
                 last[end + 1] = piece, size
+        return self._read_back(word, last)
+
+    def merged_ids(self, word: str) -> list[int]:
+        """Ids that merging neighbours gives, the pair with the highest score first, of equal ones the leftmost."""
+        last: list[tuple[int, int]] = [(-1, 1)] * (len(word) + 1)
+        for end, (piece, size, _) in self.automaton.iter(word):
+            if last[end + 1][0] < 0 and self._stay_apart(last[end + 1 - size][0] if end + 1 > size else -1, piece):
+                last[end + 1] = piece, size
+        return self._read_back(word, last)
+
+    def _stay_apart(self, before: int, piece: int) -> bool:
+        """Whether merging keeps `piece` whole and apart from the piece before it (-1: none, or an uncovered character)."""
+        if (before, piece) not in self.stays:
+            if len(self.stays) > REMEMBERED:
+                self.stays.clear()
+            own = [self.model.pieces[p].decode() for p in (before, piece) if p >= 0]
+            self.stays[before, piece] = self._merge("".join(own)) == own
+        return self.stays[before, piece]
+
+    def _merge(self, text: str) -> list[str]:
+        parts = list(text)
+        while len(parts) > 1:
+            pairs = [self.order.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+            best = max(pairs)
+            if best == -math.inf:
+                break
+            at = pairs.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def _read_back(self, word: str, last: list[tuple[int, int]]) -> list[int]:
+        """Ids of the pieces that `last` names for each place, from the end of the word on; -1 is an uncovered character."""
         ids: list[int] = []
         at = len(word)
         while at:
