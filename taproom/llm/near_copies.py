@@ -140,7 +140,8 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n
     """
     described = _describe(docs.where(F.col(key).isNotNull()), key, text, n, percent)
     linked = described.where(F.size("prefix") > 0)
-    same = linked.groupBy("a", "b", "n_grams").agg(F.min("doc").alias("first"))
+    # First documents and hubs are stored, so that Spark can split the many others of a frequent set or n-gram.
+    same = materialize(linked.groupBy("a", "b", "n_grams").agg(F.min("doc").alias("first")))
     copies = materialize(linked.select("doc", "a", "b", "n_grams").join(same, ["a", "b", "n_grams"]).select("doc", "first"))
     sets = linked.join(copies.where("doc = first").select("doc"), "doc", "left_semi")
     marks = sets.select("doc", "n_grams", F.explode(F.arrays_zip("prefix", "places")).alias("p"))
@@ -149,7 +150,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n
     # One document of each n-gram, the first and then the last, meets all others of it.
     links = None
     for pick in ("min", "max"):
-        hub = marks.groupBy("gram").agg(F.expr(f"{pick}(struct(doc, n_grams, place))").alias("x"))
+        hub = materialize(marks.groupBy("gram").agg(F.expr(f"{pick}(struct(doc, n_grams, place))").alias("x")))
         pairs = marks.alias("y").join(hub, "gram").where((F.col("x.doc") != F.col("y.doc")) & _possible(percent))
         pairs = pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
         if links is not None:
