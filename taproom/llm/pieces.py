@@ -28,7 +28,7 @@ from taproom.llm.words import Texts
 _SPACE = "▁"  # how piece files write a space
 _WORD = re.compile(" *[^ ]+| +")
 #: Words remembered by a worker process, and the longest that is worth remembering.
-REMEMBERED, REMEMBERED_LENGTH = 400_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 700_000, 40
 
 
 class PieceModel(NamedTuple):
@@ -74,12 +74,14 @@ class Encoder(dict):
         self.model = model
         self.automaton = ahocorasick.Automaton()
         self.order: dict[str, float] = {}
-        self.stays: dict[tuple[int, int], bool] = {}
+        self.stays: dict[int, bool] = {}
+        self.texts: dict[int, str] = {}
         for i, (piece, matched) in enumerate(zip(model.pieces, model.matched)):
             if matched:
                 text = piece.decode()
                 self.automaton.add_word(text, (i, len(text), model.scores[i]))
                 self.order[text] = model.scores[i]
+                self.texts[i] = text
         self.automaton.make_automaton()
         #: A character that no piece covers costs more than any piece.
         self.uncovered = min((s for s, m in zip(model.scores, model.matched) if m), default=0.0) - 10.0
@@ -108,19 +110,28 @@ class Encoder(dict):
     def merged_ids(self, word: str) -> list[int]:
         """Ids that merging neighbours gives, the pair with the highest score first, of equal ones the leftmost."""
         last: list[tuple[int, int]] = [(-1, 1)] * (len(word) + 1)
+        ahead = [0] * (len(word) + 1)  # what the piece that ends at a place adds to a pair
+        stays, ids = self.stays, len(self.model.pieces)
         for end, (piece, size, _) in self.automaton.iter(word):
-            if last[end + 1][0] < 0 and self._stay_apart(last[end + 1 - size][0] if end + 1 > size else -1, piece):
-                last[end + 1] = piece, size
+            end += 1
+            if not ahead[end]:
+                pair = ahead[end - size] + piece
+                if stays[pair] if pair in stays else self._stay_apart(pair):
+                    ahead[end] = (piece + 1) * ids
+                    last[end] = piece, size
         return self._read_back(word, last)
 
-    def _stay_apart(self, before: int, piece: int) -> bool:
-        """Whether merging keeps `piece` whole and apart from the piece before it (-1: none, or an uncovered character)."""
-        if (before, piece) not in self.stays:
-            if len(self.stays) > REMEMBERED:
-                self.stays.clear()
-            own = [self.model.pieces[p].decode() for p in (before, piece) if p >= 0]
-            self.stays[before, piece] = self._merge("".join(own)) == own
-        return self.stays[before, piece]
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether merging keeps a piece whole and apart from the piece before it, if there is one.
+
+        `pair` is the piece's id, plus the number of pieces times 1 + the id of the one before.
+        """
+        if len(self.stays) > REMEMBERED:
+            self.stays.clear()
+        before, piece = divmod(pair, len(self.model.pieces))
+        own = [self.texts[p] for p in (before - 1, piece) if p >= 0]
+        self.stays[pair] = self._merge("".join(own)) == own
+        return self.stays[pair]
 
     def _merge(self, text: str) -> list[str]:
         parts = list(text)
