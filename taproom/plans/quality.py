@@ -74,12 +74,10 @@ def record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     failing rows go to a quarantine table with the rules they broke."""
     raw = tables.brewery_raw(spark, tables_dir)
     checked = rule_flags(raw, _type_lookup(spark, tables_dir))
-    root = new_path(spark, "record-validation")
-    # One pass: passing and failing rows land side by side as two partitions.
-    split = checked.withColumn("quarantined", F.size("failed_rules") > 0)
-    (split.write.mode("overwrite").option("compression", "snappy").partitionBy("quarantined").parquet(root))
-    stored = spark.read.schema(split.schema).parquet(root)
-    return stored.where(F.col("quarantined")).select("id", "snapshot_date", "landed_at", "failed_rules")
+    root, broken = new_path(spark, "record-validation"), F.size("failed_rules") > 0
+    write_parquet(checked.where(~broken).drop("failed_rules"), f"{root}/valid")
+    write_parquet(checked.where(broken), f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select("id", "snapshot_date", "landed_at", "failed_rules")
 
 
 FIXABLE, MISSING, UNKNOWN = "fixable", "missing", "unknown"
