@@ -148,12 +148,16 @@ def _label(model: Model):
             lettered = np.diff(plain) > 0
             for i in np.flatnonzero(~lettered & (count > 0)):
                 lettered[i] = bool(_LETTER.search(texts.data[texts.offsets[i] : texts.offsets[i + 1]].tobytes().decode()))
+            text = owners(words.bounds)
             if not model.languages or not len(words.start):
                 lettered[:] = False
-                labels = np.zeros(len(words.start), np.int16)
+                labels, own = np.zeros(len(words.start), np.int16), np.zeros(len(words.start))
             else:
-                labels = best_labels(_word_scores(texts, words.start, words.end, model), words.bounds)
-            text = owners(words.bounds)
+                scores = _word_scores(texts, words.start, words.end, model)
+                labels = best_labels(scores, words.bounds)
+                own = scores[np.arange(len(labels)), labels]
+            letters = np.bincount(text, words.end - words.start, size)
+            fit = np.where(lettered, np.bincount(text, own, size) / np.maximum(1, letters) + np.log(SLOTS), 0.0)
             share = np.bincount(text * len(names) + labels, minlength=size * len(names)).reshape(size, -1)
             main = np.where(lettered, share.argmax(1), len(names) - 1)
             score = np.where(lettered, share.max(1, initial=0) / np.maximum(1, count), 0.0)
@@ -167,7 +171,7 @@ def _label(model: Model):
                 ["lang", "first", "end"],
             )
             ends = np.searchsorted(text[first], np.arange(size + 1)).astype(np.int32)
-            return [pa.array(names[main], pa.string()), pa.array(score), pa.ListArray.from_arrays(pa.array(ends), spans)]
+            return [pa.array(names[main], pa.string()), pa.array(score), pa.array(fit), pa.ListArray.from_arrays(pa.array(ends), spans)]
 
         return compute
 
@@ -177,14 +181,17 @@ def _label(model: Model):
 def label_languages(docs: DataFrame, model: Model, text: str = "text", keep_text: bool = False) -> DataFrame:
     """Add the language of each text and its spans of one language.
 
-    lang_pred is the language of most words, and score (0 to 1) their share. spans
+    lang_pred is the language of most words, and score (0 to 1) their share. fit tells
+    how well the words suit the languages found for them: the log of how much likelier
+    than chance their letters are, on average. It is above 0 for text in learned
+    languages and mostly below for other text, whatever language comes closest. spans
     lists runs of words in one language, as places among the text's words (runs of
     letters), first included and end not. Texts that are null or have no letter,
-    and all texts under a model without languages, get `und`, score 0 and no spans.
+    and all texts under a model without languages, get `und`, score and fit 0 and no spans.
     Of equally frequent languages the first by name counts. Other columns and all
     rows stay, except columns that share a new column's name.
     """
     return add_from_text(
-        docs, _label(model), "lang_pred string, score double, spans array<struct<lang:string,first:int,end:int>>",
+        docs, _label(model), "lang_pred string, score double, fit double, spans array<struct<lang:string,first:int,end:int>>",
         text, keep_text, slice_bytes=8 << 20,
     )
