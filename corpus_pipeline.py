@@ -17,24 +17,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from taproom.llm.contamination import benchmark_hits
-from taproom.llm.language import label_languages, learn_languages
+from taproom.llm.language import UNDETERMINED, label_languages, learn_languages
 from taproom.llm.line_dedup import remove_repeated_lines
 from taproom.llm.near_copies import near_copy_groups
 from taproom.llm.pieces import encode_texts, load_pieces
 from taproom.llm.queries import contaminated
 from taproom.workdirs import new_path
 
-#: A document stays if this share of its words is in one language.
-CLEAR_LANGUAGE = 0.2
+#: Documents whose letters suit the languages found for them less than this go (see `fit` of `label_languages`).
+#: Whole texts in other languages fall below it; short ones that hold a key or an address do not.
+LEAST_FIT = -2.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or without a main language; `lang` becomes the language found.
+    """Drop documents without letters or in other languages than the known ones; `lang` becomes the language of most words.
 
-    The languages are learned from the documents that have a `lang`. If none has one, nothing is known and all go.
+    Documents that mix known languages stay. The languages are learned from the documents that have a `lang`. If none has one, nothing is known and all go.
     """
-    found = label_languages(docs, learn_languages(docs), keep_text=True).where(F.col("score") >= CLEAR_LANGUAGE)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    model = learn_languages(docs)
+    others = F.struct(*(c for c in docs.columns if c not in ("text", "lang"))).alias("others")  # their names may clash with new ones
+    found = label_languages(docs.select(others, "text"), model, keep_text=True)
+    found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("fit") >= LEAST_FIT))
+    return found.select("others.*", "text", F.col("lang_pred").alias("lang")).select(docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
