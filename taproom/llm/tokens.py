@@ -119,9 +119,13 @@ def deal(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return distinct[order], rank[place], np.searchsorted(part[order], np.arange(parts + 1))
 
 
-def count_keys(stored: DataFrame, find: Find, parts: int) -> DataFrame:
+def count_keys(stored: DataFrame, find: Find, parts: int, marks: bool = False) -> DataFrame:
     """Total weight of each key over all slices, returned to every slice that has the key.
 
+    With `marks`, `find` gives 2 * weight, plus 1 to mark a key, and each slice also
+    learns whether any slice marked the key: totals then are 4 * total, plus 2 for a
+    marked key, plus 1 as below.
+
     Result: slice, kind, part, totals (as `pack` writes them, in the slice's order,
     each 2 * total, plus 1 in the one slice that is the key's first) and, for each
     part and kind, `tally`: how many keys have total 1, 2, ... 7 and 8 or more,
@@ -143,8 +147,10 @@ def count_keys(stored: DataFrame, find: Find, parts: int) -> DataFrame:
         keys = [unpack(k, _KEY_BYTES) for k in table["keys"].to_pylist()]
         weights = np.concatenate([unpack(w) for w in table["weights"].to_pylist()])
         _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        totals = np.bincount(place, weights, len(first)).astype(np.int64)
+        totals = np.bincount(place, weights >> np.uint64(marks), len(first)).astype(np.int64)
         out = 2 * totals[place]
+        if marks:
+            out = 2 * (out + (np.bincount(place, weights & np.uint64(1), len(first)) > 0)[place])
         out[first] += 1
         seen = totals[totals > 0]
         tally = [*np.bincount(np.minimum(seen, 8), minlength=9)[1:].tolist(), int(totals.sum())]
@@ -169,3 +175,9 @@ def read_totals(row: dict, kind: int) -> tuple[np.ndarray, np.ndarray]:
     """Totals of a slice's keys of one kind, and whether the slice is the first with each."""
     values = np.concatenate([unpack(a["totals"]) for a in row["answers"] if a["kind"] == kind])
     return (values >> np.uint64(1)).astype(np.int64), (values & np.uint64(1)).astype(bool)
+
+
+def read_marked_totals(row: dict, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like `read_totals`, for keys counted with `marks`; last, whether any slice marked the key."""
+    values, first = read_totals(row, kind)
+    return values >> 1, first, (values & 1).astype(bool)

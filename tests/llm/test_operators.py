@@ -5,6 +5,7 @@ import math
 import os
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -223,41 +224,43 @@ def test_secrets_are_found_however_rare_their_surroundings(spark):
     assert secrets == [[key(n)] for n in range(1, 10)] + [["ab12"]]
 
 
-def test_scores_match_a_plain_normalised_model(spark):
-    learned = ["a b a c a b d", "b a b", "a a c"] * 3 + ["d c", None]
-    held = ["a b zz", "zz", "c d a", ""]
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_match_a_plain_normalised_model(spark, order):
+    learned = ["a b a c a b d", "b a b", "a a c", "c a b a"] * 3 + ["d c", "b a d a b", None]
+    held = ["a b zz", "zz", "c d a", "", "a b c a b b", "a c a b a d zz a b"]
     rows = [(i, t, i < len(learned)) for i, t in enumerate(learned + held)]
-    scored = by_id(score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn")))
-
-    tokens = lambda text: [*(text or "").split(), "END"]
-    words, pairs = Counter(), Counter()
-    for text in learned:
-        words.update(tokens(text))
-        pairs.update(zip(["START", *tokens(text)], tokens(text)))
-    tally = lambda counts: [*(sum(min(v, 8) == r for v in counts.values()) for r in range(1, 9)), sum(counts.values())]
-    known = summarise(tally(words), tally(pairs))
-
-    def kept(count, factors):
-        return count - RESERVE if count > TRUSTED else count * factors[count]
-
-    alone = lambda w: kept(words[w], known.word) / known.tokens * known.scale if words[w] else known.unseen
-    assert sum(map(alone, [*words, "unseen"])) == pytest.approx(1)
-
-    def after(h, w):
-        total = sum(n for (a, _), n in pairs.items() if a == h)
+    scored = by_id(score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn"), order=order))
+
+    tokens = lambda text: ("START", *(text or "").split(), "END")
+    runs = [Counter(t[i : i + n] for t in map(tokens, learned) for i in range(n == 1, len(t) - n + 1)) for n in range(1, order + 1)]
+    known = summarise([[*(sum(min(v, 8) == r for v in c.values()) for r in range(1, 9)), sum(c.values())] for c in runs])
+
+    def kept(run):
+        count = runs[len(run) - 1][run]
+        return count - RESERVE if count > TRUSTED else count * known.factors[len(run) - 1][count]
+
+    @cache
+    def after(context, w):
+        """Probability of `w` after `context`, by the definition."""
+        if not context:
+            return kept((w,)) / known.tokens * known.scale if runs[0][w,] else known.unseen
+        followers = [r for r in runs[len(context)] if r[:-1] == context]
+        total = sum(runs[len(context)][r] for r in followers)
+        if runs[len(context)][*context, w]:
+            return kept((*context, w)) / total
         if not total:
-            return alone(w)
-        if pairs[h, w]:
-            return kept(pairs[h, w], known.pair) / total
-        followers = [(b, n) for (a, b), n in pairs.items() if a == h]
-        return alone(w) * (1 - sum(kept(n, known.pair) for _, n in followers) / total) / (1 - sum(alone(b) for b, _ in followers))
-
-    for h in ["START", "a", "b", "c", "d", "unseen"]:
-        assert sum(after(h, w) for w in [*words, "unseen"]) == pytest.approx(1)
+            return after(context[1:], w)
+        free = 1 - sum(map(kept, followers)) / total
+        return free * after(context[1:], w) / (1 - sum(after(context[1:], r[-1]) for r in followers))
+
+    vocabulary = [w for w, in runs[0]] + ["unseen"]
+    for context in {r[:-1] for c in runs for r in c} | {("unseen",), ("d", "unseen")}:
+        assert sum(after(context[1 - order :], w) for w in vocabulary) == pytest.approx(1)
     for i, text, _ in rows:
-        expected = sum(math.log10(after(h, w)) for h, w in zip(["START", *tokens(text)], tokens(text)))
-        assert scored[i]["score"] == pytest.approx(expected, rel=1e-5)
-        assert (scored[i]["n_tokens"], scored[i]["train_tokens"]) == (len(tokens(text)), sum(words.values()))
+        t = tokens(text)
+        expected = sum(math.log10(after(t[max(0, k + 1 - order) : k], t[k])) for k in range(1, len(t)))
+        assert scored[i]["score"] == pytest.approx(expected, rel=1e-9)
+        assert (scored[i]["n_tokens"], scored[i]["train_tokens"]) == (len(t) - 1, known.tokens)
 
 
 @pytest.mark.parametrize("ids", [[], [0], [65535] * (BLOCK + 1), list(range(9000)), [i * i % 50257 for i in range(3 * BLOCK)]])
