@@ -162,7 +162,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
                         at = at[wanted[at]]
                         kept = _discounted(c, counts.factors[n])
                         words, group = np.unique(context[at], return_inverse=True)
-                        sums.append((words, *(np.bincount(group, v[at], len(words)) for v in (c, c - kept, value))))
+                        sums.append((words, np.bincount(group, (c - kept)[at] / c_context[at], len(words)), np.bincount(group, value[at], len(words))))
                         backs.append((context, np.flatnonzero(whole & (c == 0) & (c_context > 0))))
                         value = np.where(c > 0, kept / np.maximum(c_context, 1), value)
                         start = (0, False)
@@ -170,34 +170,38 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
 
                 owner, back = (np.concatenate(v) for v in zip(*((doc[at], context[at]) for context, at in backs)))
                 place = np.lexsort((back, owner))
-                ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=size))]).astype(np.int32)
+                owner, back = owner[place], back[place]
+                new = np.flatnonzero((np.diff(owner, prepend=-1) > 0) | (back != np.roll(back, 1)))
+                ends = np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=size))]).astype(np.int32)
+                back = pa.StructArray.from_arrays([pa.array(back[new].view(np.int64)), pa.array(np.diff(new, append=len(back)))], fields=list(_BACK.value_type))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("docs")[i].values.field("key"), pa.array(np.bincount(doc, minlength=size)), pa.array(known),
                      pa.array(base), pa.array(np.bincount(doc, np.log10(value), size)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(back[place].view(np.int64))), pa.nulls(size, _SUMS)],
+                     pa.ListArray.from_arrays(pa.array(ends), back), pa.nulls(size, _SUMS)],
                     names,
                 )
                 words, *values = (np.concatenate(v) for v in zip(*sums))
                 if len(words):
                     rows = pa.StructArray.from_arrays([pa.array(words.view(np.int64)), *(pa.array(v) for v in values)], fields=list(_SUMS.value_type))
-                    nothing = [pa.nulls(1, t) for t in (batch.column("docs").type.value_type.field("key").type, *[pa.int64()] * 2, *[pa.float64()] * 2, pa.list_(pa.int64()))]
+                    nothing = [pa.nulls(1, t) for t in (batch.column("docs").type.value_type.field("key").type, *[pa.int64()] * 2, *[pa.float64()] * 2, _BACK)]
                     yield pa.RecordBatch.from_arrays([*nothing, pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)], names)
 
     names = ["key", "n_tokens", "n_known", "base_score", "seen_score", "back", "sums"]
     kind = docs.schema[key].dataType.simpleString()
     scored = with_totals(stored, totals.drop("tally")).mapInArrow(
-        score, f"key {kind}, n_tokens bigint, n_known bigint, base_score double, seen_score double, back array<bigint>, sums array<struct<context:bigint,n:double,freed:double,lower:double>>")
+        score, f"key {kind}, n_tokens bigint, n_known bigint, base_score double, seen_score double, back array<struct<context:bigint,times:bigint>>, sums array<struct<context:bigint,freed:double,lower:double>>")
     scored.write.option("compression", "zstd").parquet(path := new_path(spark, "scored-texts"))
     scored = spark.read.parquet(path)
 
-    sums = scored.where("sums is not null").select(F.explode("sums").alias("s")).groupBy("s.context").agg(*(F.sum(f"s.{c}").alias(c) for c in ("n", "freed", "lower")))
-    weight = F.log10(F.col("freed") / F.col("n") / F.greatest(1 - F.col("lower"), F.lit(1e-9)))
-    backed = scored.where("size(back) > 0").select("key", F.explode("back").alias("context")).groupBy("key", "context").count()
-    backed = backed.join(sums.select("context", weight.alias("weight")), "context").groupBy("key").agg(F.sum(F.col("count") * F.col("weight")).alias("backed"))
+    sums = scored.where("sums is not null").select(F.explode("sums").alias("s")).groupBy("s.context").agg(*(F.sum(f"s.{c}").alias(c) for c in ("freed", "lower")))
+    weight = F.log10(F.col("freed") / F.greatest(1 - F.col("lower"), F.lit(1e-9)))
+    backed = scored.where("size(back) > 0").select("key", F.inline("back"))
+    backed = backed.join(sums.select("context", weight.alias("weight")), "context").groupBy("key").agg(F.sum(F.col("times") * F.col("weight")).alias("backed"))
     return scored.where("sums is null").join(backed, "key", "left").select(
         F.col("key").alias(key), "n_tokens", "n_known", F.lit(counts.tokens).cast("bigint").alias("train_tokens"), "base_score",
         (F.col("seen_score") + F.coalesce("backed", F.lit(0.0))).alias("score"),
     )
 
 
-_SUMS = pa.list_(pa.struct([("context", pa.int64()), ("n", pa.float64()), ("freed", pa.float64()), ("lower", pa.float64())]))
+_BACK = pa.list_(pa.struct([("context", pa.int64()), ("times", pa.int64())]))
+_SUMS = pa.list_(pa.struct([("context", pa.int64()), ("freed", pa.float64()), ("lower", pa.float64())]))
