@@ -86,12 +86,12 @@ def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and field: first and last run day seen, days seen, and the
     feed's days with any qualifying body."""
     pages = tables.api_pages(spark, tables_dir, status=200)
-    ok = att.parse_pages(pages.select("attempt_id", "body")).where(F.col("problem").isNull())
+    ok = att.parse_pages(pages.select("attempt_id", "body"), "problem", "kinds").where(F.col("problem").isNull())
     runs = tables.task_runs(spark, tables_dir).select("attempt_id", "dag_id", "logical_date")
     bodies = ok.select(
         "attempt_id",
-        F.array_distinct(F.flatten(F.transform("elements", lambda e: F.map_keys(e)))).alias("fields"),
-    ).join(runs, "attempt_id")
+        F.array_distinct(F.flatten(F.transform("kinds", lambda e: F.map_keys(e)))).alias("fields"),
+    ).join(runs.hint("merge"), "attempt_id")
     bodies = materialize(bodies)
     days_total = bodies.groupBy("dag_id").agg(F.count_distinct("logical_date").alias("n_days_total"))
     seen = bodies.select("dag_id", "logical_date", F.explode("fields").alias("field")).groupBy(

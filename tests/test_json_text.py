@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -50,3 +51,14 @@ def test_round_trip_matches_json_module(records):
                 assert got[k] == v
             else:
                 assert json.loads(got[k]) == v
+
+
+def test_parsed_bodies_are_handed_on_in_slices():
+    """Records take far more memory than their text, so a large batch must not be held as a whole."""
+    body = json.dumps([{"id": "x" * 90, "n": None}])
+    batch = pa.array([body, None, "{", *[body] * 97])
+    slices = list(jt.parse_slices(iter([batch]), ["problem", "elements"], slice_chars=1000))
+    assert max(map(len, slices)) <= 12 and sum(map(len, slices)) == 100
+    rows = [r for s in slices for r in s.to_pylist()]
+    assert [r["problem"] for r in rows[:4]] == [None, "empty", "invalid_json", None]
+    assert rows[99]["elements"] == [[("id", "x" * 90), ("n", None)]]
