@@ -236,8 +236,8 @@ def feed_record_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = chosen.select(
         "dag_id", "logical_date", "attempt_id",
         F.lag("logical_date").over(days).alias("prev_date"), F.lead("logical_date").over(days).alias("next_date"))
-    pages = parsed.join(landed.select("attempt_id", "dag_id", "logical_date", "prev_date", "next_date"),
-                        "attempt_id")
+    # Bodies are compressed far below their size in memory, so by its estimate Spark would broadcast them.
+    pages = parsed.join(landed.hint("merge"), "attempt_id")
     fields = [f for f in tables.DIRECTORY_FIELDS if f != "id"]
     recs = att.page_records(pages, "dag_id", "logical_date", "prev_date", "next_date").select(
         "dag_id", "logical_date", "prev_date", "next_date", F.col("fields")["id"].alias("id"),

@@ -43,3 +43,10 @@ def test_plan_shape(spark, data_root, job):
     assert "BroadcastNestedLoopJoin" not in plan
     if job.__name__ not in PYTHON_OK:
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_parsed_pages_are_not_broadcast(spark, data_root):
+    plan = feeds.feed_record_churn(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    sent = [below for line, below in zip(lines, lines[1:]) if "BroadcastExchange" in line]
+    assert "elements" in plan and not any("elements" in line for line in sent)
