@@ -82,12 +82,13 @@ def publish_directories(spark: SparkSession, pages: DataFrame, runs: DataFrame,
     judged = materialize(judge_candidates(candidates, records, tolerance))
 
     held = judged.where(~F.col("published")).select("attempt_id", "dag_id", "logical_date", "failed_checks")
-    write_parquet(records.join(held, "attempt_id"), lake.zone("held_back"), ["dag_id", "logical_date"], overwrite_partitions="dynamic")
+    # Stored records are compressed far below their size in memory, so by its estimate Spark would broadcast them.
+    write_parquet(records.join(held.hint("merge"), "attempt_id"), lake.zone("held_back"), ["dag_id", "logical_date"], overwrite_partitions="dynamic")
     newest = judged.where("published and logical_date = live_date").groupBy(F.col("dag_id").alias("feed")).agg(
         F.max(F.struct(F.col("logical_date").alias("as_of"), "attempt_id")).alias("n")).select("feed", "n.*")
     old = live_feeds(spark, lake.zone("live")).select("feed", F.col("as_of").alias("old"))
     newer = materialize(newest.join(old, "feed", "left").where("old is null or old <= as_of").drop("old"))
-    replace_feeds(records.join(newer.select("attempt_id", "feed"), "attempt_id"), newer, lake.zone("live"))
+    replace_feeds(records.join(newer.select("attempt_id", "feed").hint("merge"), "attempt_id"), newer, lake.zone("live"))
     write_parquet(count_by_keys(live_directory(spark, lake_root), LOCATION_KEYS), lake.gold)
     return judged
 
