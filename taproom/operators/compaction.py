@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taproom.functions.paths import directory_of, file_key
+from taproom.workdirs import materialize
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
+#: A task writes about so many files at most.
+FILES_PER_TASK = 500
 
 
 def partition_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -32,15 +35,20 @@ def compact_tree(spark: SparkSession, source: str, target: str, schema: T.Struct
     """Rewrite the tree at ``source`` into ``target`` with ceil(bytes / target_bytes)
     files per partition directory: one file for every directory below the
     target size. Rows are unchanged; big directories are split by a hash of
-    the row, so no task writes more than about ``target_bytes``."""
+    the row, so no task writes more than about ``target_bytes``.
+
+    Small files cost time for each file, not for their bytes, so the number of
+    tasks follows both."""
     keys = list(partition_by)
     rows = spark.read.schema(schema).parquet(source).withColumn(
         "_dir", directory_of(file_key(F.input_file_name(), True)))
-    sizes = partition_sizes(spark, source).select(
-        "_dir", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).alias("_n"))
-    salted = rows.join(sizes, "_dir", "left").withColumn(
+    sizes = materialize(partition_sizes(spark, source).select(
+        "_dir", "bytes", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).alias("_n")))
+    files, size = sizes.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.coalesce(F.sum("bytes"), F.lit(0))).head()
+    tasks = max(1, min(files, spark.sparkContext.defaultParallelism), files // FILES_PER_TASK, size // target_bytes)
+    salted = rows.join(sizes.select("_dir", "_n"), "_dir", "left").withColumn(
         "_part", F.pmod(F.xxhash64(*schema.fieldNames()), F.coalesce(F.col("_n"), F.lit(1))))
-    out = salted.repartition(*keys, "_part").drop("_dir", "_n", "_part")
+    out = salted.repartition(tasks, *keys, "_part").drop("_dir", "_n", "_part")
     (out.write.mode("errorifexists").option("compression", "snappy").partitionBy(*keys).parquet(target))
 
 

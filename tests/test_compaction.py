@@ -1,5 +1,7 @@
 """Compaction: fewer files, the same rows, and a full table for readers at any time."""
 
+import re
+
 import pytest
 
 from taproom.operators.compaction import compact_newest, newest_version, next_version
@@ -29,3 +31,12 @@ def test_readers_find_a_full_table_while_it_is_compacted(spark):
     assert sorted(map(str, read.collect())) == sorted(map(str, rows.collect()))
     assert _files(spark, compacted) == 3 < _files(spark, first)
     assert spark.read.schema(rows.schema).parquet(first).count() == 200
+
+
+def test_many_small_directories_are_written_by_several_tasks(spark):
+    root = new_path(spark, "small-directories")
+    rows = spark.range(40).selectExpr("id", "concat('k', id) k")
+    rows.write.partitionBy("k").parquet(next_version(spark, root))
+    files = spark.read.parquet(compact_newest(spark, root, rows.schema, ["k"])).inputFiles()
+    assert len(files) == 40
+    assert len({re.search(r"/part-(\d+)", f)[1] for f in files}) > 1
