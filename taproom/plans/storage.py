@@ -43,7 +43,7 @@ def sink_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     with declared types."""
     rows = latest_snapshot(tables.brewery_raw(spark, tables_dir))
     path = new_path(spark, "parquet-partitioned")
-    write_parquet(rows, path, LOCATION_KEYS)
+    write_parquet(rows, path, LOCATION_KEYS, stored=True)
     return read_parquet_tree(spark, path, _partitioned_schema(rows.schema, LOCATION_KEYS))
 
 
